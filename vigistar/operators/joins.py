@@ -24,3 +24,20 @@ def join_bounded(left: DataFrame, right: DataFrame, on: Sequence[str] | str, how
     n = known_rows if known_rows is not None else right.count()
     side = F.broadcast(right) if n <= max_rows else right
     return left.join(side, on, how)
+
+
+# The calendar holds one row per day of a fixed span, so it is always small.
+CALENDAR_BROADCAST_ROWS = 200_000
+
+
+def join_date_role(fact: DataFrame, calendar: DataFrame, role_key: str, label: str,
+                   attribute: str = "ano_mes", known_rows: int | None = None) -> DataFrame:
+    """Join the role-playing calendar through one date key, adding one attribute.
+
+    An inner join: rows whose key is -1 or outside the calendar are dropped,
+    as a report through that date role must do.
+    """
+    days = calendar.filter(F.col("sk_tempo") != F.lit(-1)).select(
+        F.col("sk_tempo").alias(role_key), F.col(attribute).alias(label))
+    return join_bounded(fact, days, [role_key], "inner", max_rows=CALENDAR_BROADCAST_ROWS,
+                        known_rows=known_rows)

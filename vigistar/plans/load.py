@@ -165,12 +165,14 @@ def load_batch(spark: SparkSession, root: str, cleansed: DataFrame, rules: DataF
     new_counts: dict[str, int] = {}
     written_dims = {}
     max_keys: dict[str, int] = {}
+    row_counts: dict[str, int] = {}
     for table, paths, stats in results:
         tables[table] = paths
         if stats is not None:
             df, n, top, fresh = stats
             written_dims[table] = (df, n)
             max_keys[table] = top
+            row_counts[table] = n
             new_counts[table] = fresh
         _step(on_step, table)
 
@@ -196,7 +198,9 @@ def load_batch(spark: SparkSession, root: str, cleansed: DataFrame, rules: DataF
         max_keys[model.FACT_TABLE] = int(last_id or 0)
     else:
         max_keys[model.FACT_TABLE] = max(int(last_id or 0), stored_max.get(model.FACT_TABLE, 0))
-    new_snap = (store.publish(spark, root, load_id, kind, tag, tables, max_keys, rec)
+    row_counts[model.FACT_TABLE] = target["rows"] + (
+        0 if (replace_fact or snap is None) else (snap.row_counts or {}).get(model.FACT_TABLE, 0))
+    new_snap = (store.publish(spark, root, load_id, kind, tag, tables, max_keys, rec, row_counts)
                 if published else None)
     if published:
         _step(on_step, "published")

@@ -33,6 +33,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("published_at", T.TimestampType()),
     T.StructField("tables", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
     T.StructField("max_keys", T.MapType(T.StringType(), T.LongType())),
+    T.StructField("row_counts", T.MapType(T.StringType(), T.LongType())),
     T.StructField("reconciliation", T.ArrayType(T.StructType([
         T.StructField("metric", T.StringType()),
         T.StructField("source_n", T.LongType()),
@@ -68,6 +69,7 @@ class Snapshot:
     tables: dict
     max_keys: dict = None
     reconciliation: list = None
+    row_counts: dict = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         paths = self.tables[table]
@@ -81,7 +83,8 @@ def _snapshot(root: str, row) -> Snapshot:
     return Snapshot(root, row["load_id"], row["kind"], row["tag"],
                     {k: list(v) for k, v in row["tables"].items()},
                     dict(row["max_keys"] or {}),
-                    [tuple(r) for r in (row["reconciliation"] or [])])
+                    [tuple(r) for r in (row["reconciliation"] or [])],
+                    dict(row["row_counts"] or {}))
 
 
 def _read_manifest(spark: SparkSession, root: str) -> DataFrame | None:
@@ -129,13 +132,16 @@ def published_tags(spark: SparkSession, root: str, kind: str) -> DataFrame | Non
 
 
 def publish(spark: SparkSession, root: str, load_id: str, kind: str, tag: str,
-            tables: dict, max_keys: dict, reconciliation: list) -> Snapshot:
+            tables: dict, max_keys: dict, reconciliation: list,
+            row_counts: dict | None = None) -> Snapshot:
     """Make a written load visible to readers in one step."""
     row = (load_id, kind, tag, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
-           {k: list(v) for k, v in tables.items()}, dict(max_keys), list(reconciliation))
+           {k: list(v) for k, v in tables.items()}, dict(max_keys), dict(row_counts or {}),
+           list(reconciliation))
     spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1) \
         .write.mode("append").parquet(manifest_dir(root))
-    return Snapshot(root, load_id, kind, tag, dict(tables), dict(max_keys), list(reconciliation))
+    return Snapshot(root, load_id, kind, tag, dict(tables), dict(max_keys), list(reconciliation),
+                    dict(row_counts or {}))
 
 
 def write_table(df: DataFrame, path: str) -> None:
