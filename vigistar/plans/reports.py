@@ -284,3 +284,94 @@ def health_worker_share_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def health_worker_share_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 10 on the star, no filter."""
     return health_worker_share(star_source(spark, tables_dir))
+
+
+# ----------------------------------------------------------------------------
+# The whole page as one long table, and the comparison of both paths
+
+PAGE_SCHEMA = "report string, row_label string, column_label string, value double"
+
+
+def _cells(df: DataFrame, report: str, row: str | None, column: str | None, value: str) -> DataFrame:
+    return df.select(
+        F.lit(report).alias("report"),
+        (F.col(row) if row else F.lit("")).cast("string").alias("row_label"),
+        (F.col(column) if column else F.lit("")).cast("string").alias("column_label"),
+        F.col(value).cast("double").alias("value"))
+
+
+def report_page(src, municipality: str | None = None) -> DataFrame:
+    """Headline indicators and reports 1-10 as (report, row_label, column_label, value)."""
+    kpi = kpi_summary(src, municipality)
+    metrics = ("total", "confirmed", "deaths", "recovered", "fatality_pct")
+    kpi_long = kpi.select(*[F.col(m).cast("double") for m in metrics]).unpivot(
+        [], list(metrics), "metric", "v")
+    labels = dict(src.comorbidity_labels)
+    comorb = comorbidity_prevalence(src, municipality).replace(labels, subset=["comorbidity"])
+    hosp = hospitalization_rate(src, municipality)
+    pyramid = death_pyramid(src, municipality)
+    parts = [
+        _cells(kpi_long, "kpi_summary", "metric", None, "v"),
+        _cells(dataset_shape_rows(src, municipality), "dataset_shape", None, None, "n_rows"),
+        _cells(missing_value_profile(src, municipality), "missing_value_profile", "field", None,
+               "n_missing"),
+        _cells(monthly_notifications(src, municipality), "monthly_notifications", "month", None, "n"),
+        _cells(pyramid.withColumn("_c", F.lit("male")), "death_pyramid", "age_band", "_c", "male"),
+        _cells(pyramid.withColumn("_c", F.lit("female")), "death_pyramid", "age_band", "_c", "female"),
+        _cells(comorb, "comorbidity_prevalence", "comorbidity", None, "n"),
+        _cells(top_municipality_outcomes(src, municipality), "top_municipality_outcomes",
+               "municipio", "evolucao", "n"),
+        _cells(race_by_sex(src, municipality), "race_by_sex", "raca_cor", "sexo", "n"),
+        _cells(rapid_test_results(src, municipality), "rapid_test_results", "tipo_teste_rapido",
+               "resultado_teste_rapido", "n"),
+        _cells(hosp.withColumn("_c", F.lit("hospitalized")), "hospitalization_rate", "age_band", "_c",
+               "hospitalized"),
+        _cells(hosp.withColumn("_c", F.lit("total")), "hospitalization_rate", "age_band", "_c", "total"),
+        _cells(health_worker_share(src, municipality), "health_worker_share", "answer", None, "n"),
+    ]
+    page = parts[0]
+    for p in parts[1:]:
+        page = page.unionByName(p)
+    return page
+
+
+def compare_pages(raw_page: DataFrame, star_page: DataFrame) -> DataFrame:
+    """Cells whose counts differ between the raw page and the star page.
+
+    Raw labels are cleansed like warehouse values so that, for example,
+    'Cura' and ' CURA' on the raw path meet 'CURA' on the star; their counts
+    are added.  Derived percentages are left out: their counts are compared.
+    """
+    from vigistar.functions.text import cleanse_value
+
+    counts = raw_page.filter(F.col("row_label") != F.lit("fatality_pct"))
+    def label(c: str):
+        return F.when(F.col(c) == F.lit(""), F.lit("")).otherwise(cleanse_value(F.col(c))).alias(c)
+
+    raw_cells = counts.groupBy("report", label("row_label"), label("column_label")).agg(
+        F.sum("value").alias("raw_value"))
+    star_cells = star_page.filter(F.col("row_label") != F.lit("fatality_pct")).select(
+        "report", label("row_label"), label("column_label"), F.col("value").alias("star_value"))
+    joined = raw_cells.join(star_cells, ["report", "row_label", "column_label"], "full_outer")
+    diff = joined.filter(~F.col("raw_value").eqNullSafe(F.col("star_value")))
+    return diff.select(
+        "report", F.concat_ws(" | ", "row_label", "column_label").alias("cell"),
+        F.col("raw_value").cast("long").alias("raw_n"), F.col("star_value").cast("long").alias("star_n"),
+        (F.coalesce("star_value", F.lit(0.0)) - F.coalesce("raw_value", F.lit(0.0))).cast("long")
+        .alias("diff"))
+
+
+def star_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report page on the star, unfiltered, as one long table."""
+    return report_page(star_source(spark, tables_dir))
+
+
+def raw_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report page on the raw feed, unfiltered, as one long table."""
+    return report_page(raw_source(spark, tables_dir))
+
+
+def compare_report_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every report cell that differs between the raw and star paths for SERRA."""
+    return compare_pages(report_page(raw_source(spark, tables_dir), COMPARE_MUNICIPALITY),
+                         report_page(star_source(spark, tables_dir), COMPARE_MUNICIPALITY))
