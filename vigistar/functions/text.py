@@ -61,12 +61,28 @@ def fill_missing(df: DataFrame, columns: Iterable[str] | None = None,
 
 def cleanse(df: DataFrame, columns: Iterable[str] | None = None,
             sentinel: str = model.UNKNOWN) -> DataFrame:
-    """Cleanse the given columns (all by default) in one projection."""
-    targets = set(columns if columns is not None else df.columns)
-    return df.select(*[
-        cleanse_value(F.col(c), sentinel).alias(c) if c in targets else F.col(c)
-        for c in df.columns
-    ])
+    """Cleanse the given columns (all by default), keeping column order.
+
+    The stripped, upper-cased text is computed in a first projection and
+    tested in a second, so each value is transformed once rather than once
+    per branch of the CASE expression.
+    """
+    targets = [c for c in df.columns if c in set(columns if columns is not None else df.columns)]
+    index = {c: i for i, c in enumerate(targets)}
+    first = df.select(
+        *[F.col(c) for c in df.columns if c not in index],
+        *[F.upper(strip_space(F.col(c))).alias(f"_s{i}") for c, i in index.items()],
+        *[is_missing(F.col(c)).alias(f"_m{i}") for c, i in index.items()],
+    )
+    out = []
+    for c in df.columns:
+        if c in index:
+            i = index[c]
+            s = F.col(f"_s{i}")
+            out.append(F.when(F.col(f"_m{i}") | (s == F.lit("")), F.lit(sentinel)).otherwise(s).alias(c))
+        else:
+            out.append(F.col(c))
+    return first.select(*out)
 
 
 def natural_key(columns: Iterable[str], sep: str = "|") -> Column:
