@@ -56,16 +56,56 @@ def test_analysis_matches_sql(spark, tables, job, sql):
     assert _norm(got.collect()) == _norm(expected.fetchall())
 
 
-def test_approximate_results_are_within_bounds(spark, tables):
+def _within_rank(values, reported, q, slack=0.01):
+    """True when ``reported`` occupies a rank within slack * n of q * n in sorted ``values``."""
+    values = sorted(values)
+    n = len(values)
+    ranks = [i + 1 for i, v in enumerate(values) if v == reported]
+    return bool(ranks) and any(abs(r - q * n) <= slack * n + 1 for r in ranks)
+
+
+def test_approximate_distinct_neighbourhoods(spark, tables):
     folder, con = tables
-    est = {r["municipio"]: r for r in analytics.approx_distinct_neighbourhoods(spark, folder).collect()}
     from vigistar.plans.report_sql import clean
+    est = {r["municipio"]: r for r in analytics.approx_distinct_neighbourhoods(spark, folder).collect()}
     exact = dict(con.sql(f"SELECT {clean('Municipio')}, count(DISTINCT {clean('Bairro')}) FROM notificacoes "
                          "GROUP BY 1").fetchall())
     assert set(est) == set(exact)
     for m, n in exact.items():
         assert abs(est[m]["n_bairros_est"] - n) <= 0.05 * n
-    ages = dict(con.sql("SELECT 1, 1").fetchall())
-    assert ages
-    quart = analytics.age_quantiles_by_outcome(spark, folder).collect()
-    assert all(r["p25"] <= r["p50"] <= r["p75"] for r in quart)
+
+
+def test_age_quartiles_hold_their_rank_bound(spark, tables):
+    folder, con = tables
+    from vigistar.plans.report_sql import clean
+    age = clean("IdadeNaDataNotificacao")
+    years = f"TRY_CAST(nullif(regexp_extract(lower({age}), '(\\d+)\\s*ano', 1), '') AS INTEGER)"
+    rule = (f"coalesce({years}, CASE WHEN contains(lower({age}), 'mes') OR contains(lower({age}), 'dia') "
+            "THEN 0 END, -1)")
+    rows = con.sql(f"SELECT {clean('Evolucao')}, {rule} FROM notificacoes").fetchall()
+    groups = {}
+    for evo, a in rows:
+        if a >= 0:
+            groups.setdefault(evo, []).append(a)
+    got = {r["evolucao"]: r for r in analytics.age_quantiles_by_outcome(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for evo, ages in groups.items():
+        r = got[evo]
+        assert r["n"] == len(ages)
+        for q, col in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+            assert _within_rank(ages, r[col], q)
+
+
+def test_registration_lag_percentiles_hold_their_rank_bound(spark, tables):
+    folder, con = tables
+    sql = f"WITH {analytics_sql._TAGGED} SELECT regional_saude, d_reg - d_notif FROM tagged " \
+          "WHERE d_reg IS NOT NULL AND d_notif IS NOT NULL"
+    groups = {}
+    for region, lag in con.sql(sql).fetchall():
+        groups.setdefault(region, []).append(lag)
+    got = {r["regional_saude"]: r for r in analytics.registration_lag_quantiles(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for region, lags in groups.items():
+        assert got[region]["n"] == len(lags)
+        assert _within_rank(lags, got[region]["p50"], 0.5)
+        assert _within_rank(lags, got[region]["p90"], 0.9)
