@@ -214,14 +214,19 @@ def daily_counts_with_watermark(spark: SparkSession, landing_dir: str, out_dir:
     Records are split with the delivered header layout (field positions of
     the feed columns); header lines and lines with another field count are
     skipped.  Each day's count is appended once the watermark passes the day.
+    The engine drops a record whose event time is behind the watermark of
+    the previous micro-batch.
     """
     lines = line_stream(spark, landing_dir, files_per_trigger=files_per_trigger)
     fields = split_fields(F.regexp_replace(F.decode("conteudo", "ISO-8859-1"), "\r\\z", ""))
     pos = model.FEED_COLUMNS.index("DataNotificacao") + 1
     records = lines.select("linha", fields.alias("f")).filter(
         (F.col("linha") > 1) & (F.size("f") == len(model.FEED_COLUMNS)))
-    day = parse_date(cleanse_value(F.regexp_replace(F.element_at("f", pos), '^"|"$', "")))
-    events = records.select(day.alias("day")).filter(F.col("day").isNotNull()) \
+    # Cleanse in its own projection so each pattern of the date parser reads
+    # a column, not a copy of the cleansing expression.
+    text = records.select(cleanse_value(F.regexp_replace(F.element_at("f", pos), '^"|"$', ""))
+                          .alias("v"))
+    events = text.select(parse_date(F.col("v")).alias("day")).filter(F.col("day").isNotNull()) \
         .select(F.to_timestamp("day").alias("event_time"))
     counts = (events.withWatermark("event_time", delay)
               .groupBy(F.window("event_time", "1 day")).agg(F.count(F.lit(1)).alias("n"))
