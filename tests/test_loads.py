@@ -90,3 +90,19 @@ def test_parquet_rows_are_numbered_in_file_order(spark, data_dir):
     first = feed.filter(F.col("row_no") == 1).first()
     raw_first = spark.read.parquet(str(data_dir / "sf0.001" / "notificacoes.parquet")).first()
     assert all(first[c] == raw_first[c] for c in model.FEED_COLUMNS)
+
+
+def test_created_warehouse_is_empty_then_loads(spark):
+    from vigistar.plans.load import create_warehouse
+
+    root = tempfile.mkdtemp()
+    snap = create_warehouse(spark, root)
+    assert snap.read(spark, model.FACT_TABLE).count() == 0
+    assert all(snap.read(spark, d.table).count() == 1 for d in model.PROFILE_DIMENSIONS)
+    assert snap.read(spark, model.DIM_DATE_TABLE).count() == 2558
+    assert create_warehouse(spark, root).load_id == snap.load_id
+    feed = spark.createDataFrame(_rows(10), SCHEMA)
+    result = load_warehouse(spark, root, cleanse_feed(feed), _rules(spark))
+    assert result.published and result.snapshot.read(spark, model.FACT_TABLE).count() == 10
+    keys = [r[0] for r in result.snapshot.read(spark, model.PATIENT.table).select(model.PATIENT.key).collect()]
+    assert min(keys) == -1 and sorted(keys)[1] == 0

@@ -82,3 +82,13 @@ def test_stored_location_keys_survive_a_late_older_region(spark):
     row = second.filter(F.col("regional_saude") == "METROPOLITANA").first()
     assert row["sk_localidade"] == key and row["versao"] == 2 and row["data_inicio"] == dt.date(2021, 1, 1)
     assert added.count() == 1
+
+
+def test_crosstab_and_cohort(spark):
+    from vigistar.operators.aggregates import crosstab_wide, exclude_unknown, filter_cohort
+
+    df = spark.createDataFrame([("A", "M"), ("A", "F"), ("B", "M"), ("B", "M"), ("U", "m")], "r string, s string")
+    wide = {r["r"]: (r["F"], r["M"]) for r in crosstab_wide(df, "r", "s", ["F", "M"]).collect()}
+    assert wide == {"A": (1, 1), "B": (0, 2), "U": (0, 0)}
+    assert filter_cohort(df, {"s": ["M", "F"], "r": ["A"]}).count() == 2
+    assert exclude_unknown(df, "r", "U").count() == 4

@@ -10,6 +10,22 @@ from pyspark.sql import functions as F
 from vigistar.functions.numbers import percentage
 
 
+def exclude_unknown(df: DataFrame, column: str, sentinel: str, unknown_key: int | None = None) -> DataFrame:
+    """Drop rows whose value is the text sentinel (or, for a key column, the unknown key)."""
+    if unknown_key is not None:
+        return df.filter(F.col(column) != F.lit(unknown_key))
+    return df.filter(F.col(column) != F.lit(sentinel))
+
+
+def filter_cohort(df: DataFrame, conditions: Mapping[str, Sequence]) -> DataFrame:
+    """Keep rows whose columns hold one of the listed values (all conditions ANDed)."""
+    out = df
+    for column, values in conditions.items():
+        vals = list(values)
+        out = out.filter(F.col(column) == F.lit(vals[0]) if len(vals) == 1 else F.col(column).isin(vals))
+    return out
+
+
 def conditional_counts(df: DataFrame, predicates: Mapping[str, Column]) -> DataFrame:
     """One row counting the rows that match each predicate, in a single pass."""
     return df.agg(*[F.count_if(p).cast("long").alias(name) for name, p in predicates.items()])
@@ -41,6 +57,12 @@ def crosstab_long(df: DataFrame, row: str, column: str, name: str = "n") -> Data
     return df.groupBy(row, column).agg(F.count(F.lit(1)).alias(name))
 
 
+def crosstab_wide(df: DataFrame, row: str, column: str, values: Sequence[str] | None = None) -> DataFrame:
+    """Count matrix: one row per ``row`` value, one zero-filled column per ``column`` value."""
+    wide = df.groupBy(row).pivot(column, list(values) if values is not None else None).count()
+    return wide.na.fill(0, subset=[c for c in wide.columns if c != row])
+
+
 def pivot_counts(long: DataFrame, row: str, column: str, value: str,
                  values: Sequence[str] | None = None) -> DataFrame:
     """Spread long counts into a matrix; missing cells and requested columns are 0.

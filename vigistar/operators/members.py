@@ -73,6 +73,21 @@ def append_profile_members(spark: SparkSession, spec: model.DimensionSpec, clean
     return full, added
 
 
+def read_key_map(dimension: DataFrame, spec: model.DimensionSpec) -> DataFrame:
+    """Stored (attribute values -> key) pairs of a dimension, under the feed's column names.
+
+    The seeded unknown member is left out, so an observed all-unknown tuple
+    resolves to its own ordinary member.
+    """
+    return dimension.filter(F.col(spec.key) != F.lit(model.UNKNOWN_KEY)).select(
+        F.col(spec.key).alias(spec.fact_key), *[F.col(w).alias(f) for f, w in spec.attributes])
+
+
+def current_version(dimension: DataFrame, flag: str = "flg_atual") -> DataFrame:
+    """The current row of each natural key of a versioned dimension."""
+    return dimension.filter(F.col(flag))
+
+
 def lookup_keys(df: DataFrame, dimension: DataFrame, spec: model.DimensionSpec,
                 max_broadcast_rows: int, known_rows: int | None = None) -> DataFrame:
     """Resolve each row's member key by joining on the attribute columns.
@@ -83,9 +98,6 @@ def lookup_keys(df: DataFrame, dimension: DataFrame, spec: model.DimensionSpec,
     """
     from vigistar.operators.joins import join_bounded
 
-    lookup = dimension.filter(F.col(spec.key) != F.lit(model.UNKNOWN_KEY)).select(
-        F.col(spec.key).alias(spec.fact_key),
-        *[F.col(w).alias(f) for f, w in spec.attributes],
-    )
+    lookup = read_key_map(dimension, spec)
     return join_bounded(df, lookup, list(spec.feed_columns), "left",
                         max_rows=max_broadcast_rows, known_rows=known_rows)

@@ -14,6 +14,7 @@ from vigistar import model
 from vigistar.functions.dates import in_calendar, text_date_key
 from vigistar.functions.text import cleanse_value, natural_key
 from vigistar.operators.joins import join_bounded
+from vigistar.operators.members import current_version
 from vigistar.operators.regions import MAX_BROADCAST_RULES
 from vigistar.plans.analytics import cleansed_rows
 from vigistar.plans.cleanse import feed_path, region_rules
@@ -162,8 +163,9 @@ def _version_faults(location: DataFrame) -> DataFrame:
     w = Window.partitionBy("nk_localidade").orderBy("data_inicio", "versao")
     ordered = location.withColumn("_prev_end", F.lag("data_fim").over(w))
     bad_link = F.col("_prev_end").isNotNull() & (F.date_add("_prev_end", 1) != F.col("data_inicio"))
-    per_key = ordered.groupBy("nk_localidade").agg(
-        F.count_if(F.col("flg_atual")).alias("_current"), F.count_if(bad_link).alias("_bad"))
+    links = ordered.groupBy("nk_localidade").agg(F.count_if(bad_link).alias("_bad"))
+    current = current_version(location).groupBy("nk_localidade").agg(F.count(F.lit(1)).alias("_current"))
+    per_key = links.join(current, "nk_localidade", "left").fillna(0, subset=["_current"])
     return per_key.agg(F.count_if((F.col("_current") != 1) | (F.col("_bad") > 0))
                        .cast("long").alias("version_faults"))
 

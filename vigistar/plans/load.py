@@ -209,6 +209,31 @@ def load_batch(spark: SparkSession, root: str, cleansed: DataFrame, rules: DataF
                       new_members=new_counts)
 
 
+def create_warehouse(spark: SparkSession, root: str) -> store.Snapshot:
+    """Publish an empty warehouse (calendar, unknown members, empty fact) when none exists."""
+    from vigistar.operators.members import unknown_profile_member
+    from vigistar.plans.dimensions import unknown_location
+
+    snap = store.current(spark, root)
+    if snap is not None:
+        return snap
+    load_id = store.new_load_id()
+    tables = {}
+    frames = {model.DIM_DATE_TABLE: build_dim_date(spark), model.LOCATION.table: unknown_location(spark),
+              **{d.table: unknown_profile_member(spark, d) for d in model.PROFILE_DIMENSIONS},
+              model.FACT_TABLE: store.empty_table(spark, model.FACT_TABLE)}
+    for table, df in frames.items():
+        path = store.load_dir(root, load_id, table)
+        store.write_table(df, path)
+        tables[table] = [path]
+    max_keys = {t: model.UNKNOWN_KEY for t in frames if t not in (model.DIM_DATE_TABLE, model.FACT_TABLE)}
+    max_keys[model.FACT_TABLE] = 0
+    counts = {t: 1 for t in max_keys if t != model.FACT_TABLE}
+    counts[model.FACT_TABLE] = 0
+    counts[model.DIM_DATE_TABLE] = (model.CALENDAR_END - model.CALENDAR_START).days + 2
+    return store.publish(spark, root, load_id, "create", "", tables, max_keys, [], counts)
+
+
 def store_max_id(spark: SparkSession, snap: store.Snapshot) -> int:
     """Largest stored fact id (0 for an empty fact)."""
     paths = snap.tables.get(model.FACT_TABLE, [])

@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from vigistar import model
 from vigistar.functions.numbers import band_order, percentage
-from vigistar.operators.aggregates import crosstab_long, share_of_total, top_groups
+from vigistar.operators.aggregates import (conditional_counts, crosstab_long, exclude_unknown,
+                                           filter_cohort, group_rate, share_of_total, top_groups)
 from vigistar.operators.joins import join_bounded
 from vigistar.plans.cleanse import feed_path
 from vigistar.plans.report_sources import MISSING_FIELDS, RawSource, StarSource, normalize_filter
@@ -28,12 +29,9 @@ TOP_MUNICIPALITIES = 5
 def kpi_summary(src, municipality: str | None = None) -> DataFrame:
     """Notifications, confirmed cases, COVID deaths, recoveries and case fatality."""
     rows = src.frame(["is_confirmed", "is_covid_death", "is_recovered"], municipality)
-    counts = rows.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if("is_confirmed").cast("long").alias("confirmed"),
-        F.count_if("is_covid_death").cast("long").alias("deaths"),
-        F.count_if("is_recovered").cast("long").alias("recovered"),
-    )
+    counts = conditional_counts(rows, {
+        "total": F.lit(True), "confirmed": F.col("is_confirmed"),
+        "deaths": F.col("is_covid_death"), "recovered": F.col("is_recovered")})
     return counts.withColumn("fatality_pct", percentage(F.col("deaths"), F.col("confirmed")))
 
 
@@ -71,8 +69,10 @@ def death_pyramid(src, municipality: str | None = None) -> DataFrame:
     exact values, so on the raw feed a lower-case sex passes but lands in
     neither column.
     """
-    rows = src.frame(["is_covid_death", "sexo", "faixa_etaria"], municipality).filter(
-        F.col("is_covid_death") & F.upper(F.col("sexo")).isin("M", "F"))
+    rows = filter_cohort(
+        src.frame(["is_covid_death", "sexo", "faixa_etaria"], municipality)
+        .withColumn("_sex", F.upper(F.col("sexo"))),
+        {"is_covid_death": [True], "_sex": ["M", "F"]})
     counts = rows.groupBy(F.col("faixa_etaria").alias("age_band")).agg(
         F.count_if(F.col("sexo") == F.lit("M")).cast("long").alias("male"),
         F.count_if(F.col("sexo") == F.lit("F")).cast("long").alias("female"),
@@ -103,7 +103,7 @@ def top_municipality_outcomes(src, municipality: str | None = None,
     Ranking counts all rows; ties are broken by name.
     """
     rows = src.frame(["municipio", "evolucao"], municipality)
-    known = rows.filter(F.col("municipio") != F.lit(src.sentinel))
+    known = exclude_unknown(rows, "municipio", src.sentinel)
     if normalize_filter(municipality) is None:
         top = top_groups(known, "municipio", k)
         known = join_bounded(known, top, ["municipio"], "left_semi", max_rows=k, known_rows=k)
@@ -118,7 +118,7 @@ def race_by_sex(src, municipality: str | None = None) -> DataFrame:
 def rapid_test_results(src, municipality: str | None = None) -> DataFrame:
     """Report 8: rapid-test type by result; unknown types left out, unknown results kept."""
     rows = src.frame(["tipo_teste_rapido", "resultado_teste_rapido"], municipality)
-    known = rows.filter(F.col("tipo_teste_rapido") != F.lit(src.sentinel))
+    known = exclude_unknown(rows, "tipo_teste_rapido", src.sentinel)
     return crosstab_long(known, "tipo_teste_rapido", "resultado_teste_rapido")
 
 
@@ -128,15 +128,12 @@ def hospitalization_rate(src, municipality: str | None = None) -> DataFrame:
     Only the sentinel leaves the denominator: any other answer, and the
     unknown age band, stay.
     """
-    rows = src.frame(["faixa_etaria", "ficou_internado"], municipality).filter(
-        F.col("ficou_internado") != F.lit(src.sentinel))
-    per_band = rows.groupBy(F.col("faixa_etaria").alias("age_band")).agg(
-        F.count_if(src.is_yes(F.col("ficou_internado"))).cast("long").alias("hospitalized"),
-        F.count(F.lit(1)).alias("total"),
-    )
+    rows = exclude_unknown(src.frame(["faixa_etaria", "ficou_internado"], municipality),
+                           "ficou_internado", src.sentinel).withColumnRenamed("faixa_etaria", "age_band")
+    per_band = group_rate(rows, ["age_band"], src.is_yes(F.col("ficou_internado")),
+                          hits="hospitalized", total="total", pct="pct")
     return (per_band.select("age_band", band_order(F.col("age_band")).alias("band_order"),
-                            "hospitalized", "total",
-                            percentage(F.col("hospitalized"), F.col("total")).alias("pct"))
+                            F.col("hospitalized").cast("long"), "total", "pct")
             .orderBy("band_order", "age_band"))
 
 
