@@ -144,6 +144,20 @@ def publish(spark: SparkSession, root: str, load_id: str, kind: str, tag: str,
                     dict(row_counts or {}))
 
 
+def fork(spark: SparkSession, source: Snapshot, root: str) -> Snapshot:
+    """Start the warehouse at ``root`` from a published snapshot, by reference.
+
+    Published files are never rewritten, so the new warehouse lists the
+    same table files instead of copying them; its own later loads write only
+    under ``root``.
+    """
+    existing = current(spark, root)
+    if existing is not None:
+        return existing
+    return publish(spark, root, new_load_id(), "fork", source.load_id, source.tables,
+                   source.max_keys or {}, source.reconciliation or [], source.row_counts or {})
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write a table of a load; rewriting the same load directory is idempotent."""
     df.write.mode("overwrite").parquet(path)
