@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigistar import model
+from vigistar.operators.aggregates import sum_measures
 from vigistar.plans.cleanse import cleansed_feed, feed_path, region_rules, rules_path
 from vigistar.plans.load import load_warehouse
 from vigistar.session import workspace
@@ -90,9 +91,6 @@ def fact_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and outcome-measure sums read back from the stored fact."""
     fact = fact_notifications(spark, tables_dir)
-    return fact.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        *[F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(name) for name, m in (
-            ("confirmed", "qtd_confirmados"), ("covid_deaths", "qtd_obitos"),
-            ("other_deaths", "qtd_obitos_outros"), ("recovered", "qtd_curados"))],
-    )
+    return sum_measures(fact, {"n_rows": "qtd_notificacao", "confirmed": "qtd_confirmados",
+                               "covid_deaths": "qtd_obitos", "other_deaths": "qtd_obitos_outros",
+                               "recovered": "qtd_curados"})
