@@ -8,7 +8,8 @@ from vigistar import model
 from vigistar.plans.cleanse import cleanse_feed
 from vigistar.plans.load import load_warehouse
 from vigistar.sources import store
-from vigistar.streaming.deliveries import (daily_counts_with_watermark, monthly_counts_of,
+from vigistar.streaming.deliveries import (committed_results, daily_counts_with_watermark,
+                                           monthly_counts_of,
                                            new_location_members_of, run_indicator_stream,
                                            run_load_stream, running_kpis_of)
 
@@ -96,9 +97,27 @@ def test_stream_load_appends_each_file_once(spark):
     _land(spark, landing, "f2", [HEADER, _line(Municipio="VIANA"), _line(Municipio="VIANA")])
     run_load_stream(spark, landing, root, out, _rules(spark))
     run_load_stream(spark, landing, root, out, _rules(spark))
-    files = {r["arquivo"]: tuple(r)[1:] for r in spark.read.parquet(f"{out}/files").drop("batch").collect()}
+    parts = committed_results(spark, out, "files", "arquivo string")
+    files = {r["arquivo"]: tuple(r)[1:] for r in parts.collect()}
     assert files == {"f1": (4, 1, 1, 1), "f2": (3, 2, 0, 2)}
     fact = store.current(spark, root).read(spark, model.FACT_TABLE)
     assert sorted(r[0] for r in fact.select("id_notificacao").collect()) == [1, 2, 3, 4]
     loc = store.current(spark, root).read(spark, model.LOCATION.table)
     assert loc.filter(F.col("bairro") == "NOVO").count() == 1
+
+
+def test_uncommitted_or_repeated_attempts_are_not_double_counted(spark):
+    from vigistar.streaming.deliveries import BatchOutputs
+
+    out = tempfile.mkdtemp()
+    first = BatchOutputs(out, 0)
+    first.write(spark.createDataFrame([("2023-04", 5)], "month string, n bigint"), "monthly")
+    # The first attempt stopped before committing; the replay writes and commits again.
+    replay = BatchOutputs(out, 0)
+    replay.write(spark.createDataFrame([("2023-04", 5)], "month string, n bigint"), "monthly")
+    replay.commit(spark)
+    other = BatchOutputs(out, 1)
+    other.write(spark.createDataFrame([("2023-05", 2)], "month string, n bigint"), "monthly")
+    other.commit(spark)
+    got = {r["month"]: r["n"] for r in monthly_counts_of(spark, out).collect()}
+    assert got == {"2023-04": 5, "2023-05": 2}

@@ -159,8 +159,8 @@ def fork(spark: SparkSession, source: Snapshot, root: str) -> Snapshot:
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Write a table of a load; rewriting the same load directory is idempotent."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a table into a new load folder; an existing path is an error, never replaced."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def empty_table(spark: SparkSession, table: str) -> DataFrame:

@@ -4,9 +4,10 @@ Delivery line tables (arquivo, linha, conteudo) land as Parquet files; the
 stream reads each new file once.  Binding fields by each file's header needs
 the whole file, which a micro-batch holds, so the stateful jobs process each
 micro-batch with ``foreachBatch`` and write their per-batch results to a
-folder named by the batch id.  A batch replayed after a failure overwrites
-its own folder, and the checkpoint records which files and batches are
-done, so a restart neither loses nor repeats a file.  Running totals are
+folder of their own per attempt, committed by one appended row; a batch
+replayed after a failure is written again as a new attempt and readers use
+the last committed one.  The checkpoint records which files and batches
+are done, so a restart neither loses nor repeats a file.  Running totals are
 the sum of the per-batch results.
 
 The watermark job is a native event-time aggregation: records are split
@@ -16,6 +17,10 @@ dropped by the engine, and windows are appended to a file sink.
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +52,33 @@ def line_stream(spark: SparkSession, landing_dir: str, glob: str = LANDING_GLOB,
     return reader.parquet(landing_dir)
 
 
-def _batch_dir(folder: str, name: str, batch_id: int) -> str:
-    return f"{folder}/{name}/batch={batch_id}"
+class BatchOutputs:
+    """Per-batch results of one micro-batch attempt, committed in one step.
+
+    Each attempt writes under ``<name>/batch=<id>/attempt=<uuid>`` and then
+    appends one row to ``_commits``.  Readers take, for every batch, the
+    last committed attempt, so a replayed batch never needs an earlier
+    attempt's files removed and a failed attempt is never read.
+    """
+
+    def __init__(self, folder: str, batch_id: int):
+        self.folder = folder
+        self.batch_id = batch_id
+        self.attempt = uuid.uuid4().hex
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}/batch={self.batch_id}/attempt={self.attempt}"
+
+    def write(self, df: DataFrame, name: str) -> None:
+        df.write.mode("errorifexists").parquet(self.path(name))
+
+    def commit(self, spark: SparkSession) -> None:
+        row = [(self.batch_id, self.attempt, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
+        spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append") \
+            .parquet(f"{self.folder}/_commits")
+
+
+COMMIT_SCHEMA = "batch long, attempt string, committed_at timestamp"
 
 
 def _run(stream: DataFrame, process, checkpoint: str) -> None:
@@ -57,11 +87,17 @@ def _run(stream: DataFrame, process, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _read_parts(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+def committed_results(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """Committed per-batch results of ``name`` (the last attempt of each batch)."""
     try:
-        return spark.read.parquet(f"{folder}/{name}").drop("batch")
-    except Exception:
+        commits = spark.read.parquet(f"{folder}/_commits")
+        parts = spark.read.parquet(f"{folder}/{name}")
+    except AnalysisException:
         return spark.createDataFrame([], schema)
+    chosen = commits.groupBy("batch").agg(
+        F.max_by("attempt", "committed_at").alias("attempt"))
+    return parts.join(chosen, ["batch", "attempt"], "inner") \
+        .drop("batch", "attempt")
 
 
 # ----------------------------------------------------------------------------
@@ -79,32 +115,33 @@ def run_indicator_stream(spark: SparkSession, landing_dir: str, out_dir: str,
     n_rules = rules.count()
 
     def process(lines: DataFrame, batch_id: int) -> None:
+        out = BatchOutputs(out_dir, batch_id)
         records, _ = parse_delivery(lines)
         tagged = with_region(cleanse_feed(records), rules, n_rules)
-        stage = _batch_dir(out_dir, "records", batch_id)
-        tagged.write.mode("overwrite").parquet(stage)
-        rows = lines.sparkSession.read.parquet(stage)
+        out.write(tagged, "records")
+        rows = lines.sparkSession.read.parquet(out.path("records"))
 
         day = parse_date(F.col("DataNotificacao"))
         key = date_key(day)
         monthly = rows.filter(in_calendar(key)).groupBy(
             F.date_format(day, "yyyy-MM").alias("month")).agg(F.count(F.lit(1)).alias("n"))
-        monthly.write.mode("overwrite").parquet(_batch_dir(out_dir, "monthly", batch_id))
+        out.write(monthly, "monthly")
 
         kpis = rows.agg(
             F.count(F.lit(1)).alias("total"),
             F.count_if(F.col("Classificacao") == F.lit(model.CONFIRMED)).cast("long").alias("confirmed"),
             F.count_if(F.col("Evolucao") == F.lit(model.COVID_DEATH)).cast("long").alias("deaths"),
             F.count_if(F.col("Evolucao") == F.lit(model.RECOVERED)).cast("long").alias("recovered"))
-        kpis.write.mode("overwrite").parquet(_batch_dir(out_dir, "kpis", batch_id))
+        out.write(kpis, "kpis")
 
         members = rows.select(F.col("Municipio").alias("municipio"), F.col("Bairro").alias("bairro"),
                               "regional_saude")
         known = main_location.select(*LOCATION_MEMBER)
         fresh = join_bounded(members, known, list(LOCATION_MEMBER), "left_anti",
                              max_rows=MAX_MEMBER_BROADCAST)
-        fresh.groupBy(*LOCATION_MEMBER).agg(F.count(F.lit(1)).alias("n_records")) \
-            .write.mode("overwrite").parquet(_batch_dir(out_dir, "new_members", batch_id))
+        out.write(fresh.groupBy(*LOCATION_MEMBER).agg(F.count(F.lit(1)).alias("n_records")),
+                  "new_members")
+        out.commit(lines.sparkSession)
 
     _run(line_stream(spark, landing_dir, files_per_trigger=files_per_trigger), process,
          f"{out_dir}/_checkpoint")
@@ -120,12 +157,12 @@ def _indicator_dir(spark: SparkSession, tables_dir: str) -> str:
 
 
 def monthly_counts_of(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = _read_parts(spark, out_dir, "monthly", "month string, n bigint")
+    parts = committed_results(spark, out_dir, "monthly", "month string, n bigint")
     return parts.groupBy("month").agg(F.sum("n").cast("long").alias("n"))
 
 
 def running_kpis_of(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = _read_parts(spark, out_dir, "kpis",
+    parts = committed_results(spark, out_dir, "kpis",
                         "total bigint, confirmed bigint, deaths bigint, recovered bigint")
     totals = parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
                          for c in ("total", "confirmed", "deaths", "recovered")])
@@ -133,7 +170,7 @@ def running_kpis_of(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def new_location_members_of(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = _read_parts(spark, out_dir, "new_members",
+    parts = committed_results(spark, out_dir, "new_members",
                         "municipio string, bairro string, regional_saude string, n_records bigint")
     return parts.groupBy(*LOCATION_MEMBER).agg(F.sum("n_records").cast("long").alias("n_records"))
 
@@ -168,9 +205,9 @@ def run_load_stream(spark: SparkSession, landing_dir: str, root: str, out_dir: s
     """
     def process(lines: DataFrame, batch_id: int) -> None:
         session = lines.sparkSession
-        lines_dir = _batch_dir(out_dir, "lines", batch_id)
-        lines.write.mode("overwrite").parquet(lines_dir)
-        batch = session.read.parquet(lines_dir)
+        out = BatchOutputs(out_dir, batch_id)
+        out.write(lines, "lines")
+        batch = session.read.parquet(out.path("lines"))
         records, _ = parse_delivery(batch)
         result = load_delivery(session, root, cleanse_feed(records), rules, f"stream-{batch_id}")
         if not result.published:
@@ -181,10 +218,11 @@ def run_load_stream(spark: SparkSession, landing_dir: str, root: str, out_dir: s
         loaded = staged.join(segment, "id_notificacao", "inner").groupBy("arquivo").agg(
             F.count(F.lit(1)).alias("n_loaded"))
         census = line_census(batch)
-        census.join(loaded, "arquivo", "left").select(
+        out.write(census.join(loaded, "arquivo", "left").select(
             "arquivo", "n_lines", "n_records", "n_quarantined",
             F.coalesce(F.col("n_loaded"), F.lit(0)).cast("long").alias("n_loaded"),
-        ).write.mode("overwrite").parquet(_batch_dir(out_dir, "files", batch_id))
+        ), "files")
+        out.commit(session)
 
     _run(line_stream(spark, landing_dir, files_per_trigger=files_per_trigger), process,
          f"{out_dir}/_checkpoint")
@@ -197,7 +235,7 @@ def stream_delivery_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = f"{out}/warehouse"
     ensure_main_load(spark, root, tables_dir)
     run_load_stream(spark, tables_dir, root, out, region_rules(spark, tables_dir))
-    return _read_parts(spark, out, "files",
+    return committed_results(spark, out, "files",
                        "arquivo string, n_lines bigint, n_records bigint, n_quarantined bigint, "
                        "n_loaded bigint")
 
