@@ -57,15 +57,14 @@ def date_quality_of(cleansed: DataFrame, columns=DATE_COLUMNS) -> DataFrame:
 def feed_quality_of(raw: DataFrame, columns=model.FEED_COLUMNS) -> DataFrame:
     """Per feed column: nulls, sentinel and changed values, distinct raw and cleansed values.
 
-    Each row is expanded into one (column, raw, cleansed) triple per column and
-    counted per distinct triple before the shuffle; the per-column figures
-    then come from those counts.
+    Each row is expanded into one (column, raw value) pair per column and
+    counted per distinct pair before the shuffle.  Cleansing depends on the
+    value alone, so it runs once per distinct value, after the counting.
     """
-    pairs = raw.select(*[F.col(c) for c in columns], *[
-        cleanse_value(F.col(c)).alias(f"_c{i}") for i, c in enumerate(columns)])
-    entries = ", ".join(f"'{c}', `{c}`, `_c{i}`" for i, c in enumerate(columns))
-    long = pairs.select(F.expr(f"stack({len(columns)}, {entries}) AS (column_name, raw, clean)"))
-    per_value = long.groupBy("column_name", "raw", "clean").agg(F.count(F.lit(1)).alias("n"))
+    entries = ", ".join(f"'{c}', `{c}`" for c in columns)
+    long = raw.select(F.expr(f"stack({len(columns)}, {entries}) AS (column_name, raw)"))
+    per_value = long.groupBy("column_name", "raw").agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("clean", cleanse_value(F.col("raw")))
     return per_value.groupBy("column_name").agg(
         F.sum("n").cast("long").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("raw").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("n_null"),
