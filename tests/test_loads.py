@@ -106,3 +106,16 @@ def test_created_warehouse_is_empty_then_loads(spark):
     assert result.published and result.snapshot.read(spark, model.FACT_TABLE).count() == 10
     keys = [r[0] for r in result.snapshot.read(spark, model.PATIENT.table).select(model.PATIENT.key).collect()]
     assert min(keys) == -1 and sorted(keys)[1] == 0
+
+
+def test_rows_of_several_files_are_numbered_in_file_order(spark):
+    feed = spark.createDataFrame(_rows(250), SCHEMA)
+    folder = os.path.join(tempfile.mkdtemp(), "feed")
+    feed.repartitionByRange(3, "row_no").sortWithinPartitions("row_no").write.parquet(folder)
+    # Each file holds a consecutive range of the original order.
+    assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) == 3
+    numbered = read_feed(spark, folder, columns=("Municipio", "Bairro", "DataNotificacao"))
+    got = sorted((r["row_no"], r["Municipio"], r["Bairro"], r["DataNotificacao"]) for r in numbered.collect())
+    expected = sorted((r[0], r["Municipio"], r["Bairro"], r["DataNotificacao"])
+                      for r in feed.select("row_no", "Municipio", "Bairro", "DataNotificacao").collect())
+    assert got == expected
