@@ -17,6 +17,7 @@ CASES = [
     (analytics.test_positivity_monthly, analytics_sql.TEST_POSITIVITY_MONTHLY_SQL),
     (analytics.open_cases_by_municipality, analytics_sql.OPEN_CASES_BY_MUNICIPALITY_SQL),
     (analytics.cumulative_confirmed_by_region, analytics_sql.CUMULATIVE_CONFIRMED_BY_REGION_SQL),
+    (analytics.weekly_confirmed_by_region, analytics_sql.WEEKLY_CONFIRMED_BY_REGION_SQL),
     (analytics.monthly_growth_by_region, analytics_sql.MONTHLY_GROWTH_BY_REGION_SQL),
     (analytics.rolling_7day_confirmed, analytics_sql.ROLLING_7DAY_CONFIRMED_SQL),
     (analytics.closure_time_by_month, analytics_sql.CLOSURE_TIME_BY_MONTH_SQL),

@@ -181,6 +181,14 @@ def _confirmed_by_region_month(src: StarSource) -> DataFrame:
         F.sum("n").cast("long").alias("confirmed"))
 
 
+def weekly_confirmed_by_region_of(src: StarSource) -> DataFrame:
+    """Confirmed cases per health region and ISO week ('YYYY-Www', week-based year)."""
+    per_day = _confirmed_by_region_day(src).withColumn("_day", key_to_day(F.col("key")))
+    week = F.format_string("%04d-W%02d", F.expr("extract(YEAROFWEEK FROM _day)"), F.weekofyear("_day"))
+    return per_day.groupBy("regional_saude", week.alias("week")).agg(
+        F.sum("n").cast("long").alias("confirmed"))
+
+
 def cumulative_confirmed_by_region_of(src: StarSource) -> DataFrame:
     """Monthly and running confirmed cases per region."""
     monthly = _confirmed_by_region_month(src)
@@ -335,6 +343,11 @@ def rolling_7day_confirmed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolling_7day_confirmed_of(star_source(spark, tables_dir))
 
 
+def weekly_confirmed_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confirmed cases per health region and ISO epidemiological week."""
+    return weekly_confirmed_by_region_of(star_source(spark, tables_dir))
+
+
 def cumulative_confirmed_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly and cumulative confirmed cases per region."""
     return cumulative_confirmed_by_region_of(star_source(spark, tables_dir))

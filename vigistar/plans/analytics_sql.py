@@ -108,6 +108,13 @@ monthly AS (SELECT regional_saude, strftime(d_notif, '%Y-%m') AS month, CAST(cou
             FROM tagged WHERE classificacao = 'CONFIRMADOS' AND d_notif {_CAL} GROUP BY 1, 2)
 """
 
+WEEKLY_CONFIRMED_BY_REGION_SQL = f"""
+WITH {_TAGGED}
+SELECT regional_saude, strftime(d_notif, '%G-W%V') AS week, CAST(count(*) AS BIGINT) AS confirmed
+FROM tagged WHERE classificacao = 'CONFIRMADOS' AND d_notif {_CAL}
+GROUP BY 1, 2
+"""
+
 CUMULATIVE_CONFIRMED_BY_REGION_SQL = _CONFIRMED_MONTHLY + """
 SELECT regional_saude, month, confirmed,
        CAST(sum(confirmed) OVER (PARTITION BY regional_saude ORDER BY month
