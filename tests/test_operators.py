@@ -92,3 +92,18 @@ def test_crosstab_and_cohort(spark):
     assert wide == {"A": (1, 1), "B": (0, 2), "U": (0, 0)}
     assert filter_cohort(df, {"s": ["M", "F"], "r": ["A"]}).count() == 2
     assert exclude_unknown(df, "r", "U").count() == 4
+
+
+def test_pivot_unpivot_and_fill(spark):
+    from vigistar.functions.text import fill_missing
+    from vigistar.operators.aggregates import pivot_counts, unpivot_counts
+
+    long = spark.createDataFrame([("a", "x", 2), ("a", "y", 3), ("b", "x", 1)], "r string, c string, n long")
+    wide = {r["r"]: (r["x"], r["y"], r["z"]) for r in pivot_counts(long, "r", "c", "n", ["x", "y", "z"]).collect()}
+    assert wide == {"a": (2, 3, 0), "b": (1, 0, 0)}
+    one = spark.createDataFrame([(4, 5)], "p long, q long")
+    assert sorted(tuple(r) for r in unpivot_counts(one, {"p": "P", "q": "Q"}, "label", "n").collect()) == [
+        ("P", 4), ("Q", 5)]
+    raw = spark.createDataFrame([(None, " x "), ("NA", "n/a")], "a string, b string")
+    assert [tuple(r) for r in fill_missing(raw).collect()] == [
+        ("Não Informado", " x "), ("Não Informado", "Não Informado")]

@@ -67,12 +67,6 @@ def text_date_key(c: Column) -> Column:
     return date_key(parse_date(c))
 
 
-def key_to_date(key: Column) -> Column:
-    """Inverse of ``date_key``: null for -1 or any key that is not a real day."""
-    return F.when(key != F.lit(model.UNKNOWN_KEY),
-                  F.try_to_date(key.cast("string"), "yyyyMMdd"))
-
-
 def in_calendar(key: Column, start=model.CALENDAR_START, end=model.CALENDAR_END) -> Column:
     """True for date keys inside the calendar's range."""
     lo = start.year * 10000 + start.month * 100 + start.day
@@ -80,11 +74,6 @@ def in_calendar(key: Column, start=model.CALENDAR_START, end=model.CALENDAR_END)
     return (key >= F.lit(lo)) & (key <= F.lit(hi))
 
 
-def month_label(d: Column) -> Column:
-    """'yyyy-MM' label of a date."""
-    return F.date_format(d, "yyyy-MM")
-
-
 def key_month_label(key: Column) -> Column:
     """'yyyy-MM' label straight from a yyyyMMdd key, without a calendar lookup."""
     return F.format_string("%04d-%02d", (key / 10000).cast("int"), ((key / 100) % 100).cast("int"))

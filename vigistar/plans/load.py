@@ -234,15 +234,6 @@ def create_warehouse(spark: SparkSession, root: str) -> store.Snapshot:
     return store.publish(spark, root, load_id, "create", "", tables, max_keys, [], counts)
 
 
-def store_max_id(spark: SparkSession, snap: store.Snapshot) -> int:
-    """Largest stored fact id (0 for an empty fact)."""
-    paths = snap.tables.get(model.FACT_TABLE, [])
-    if not paths:
-        return 0
-    value = spark.read.parquet(*paths).agg(F.max("id_notificacao")).first()[0]
-    return 0 if value is None else int(value)
-
-
 def load_warehouse(spark: SparkSession, root: str, cleansed: DataFrame, rules: DataFrame,
                    on_step: Callable[[str], None] | None = None) -> LoadResult:
     """Full load: keep stored members, replace the fact, ids = feed row numbers."""

@@ -10,9 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from vigistar import model
 from vigistar.functions.numbers import band_order, percentage
 from vigistar.operators.aggregates import (conditional_counts, crosstab_long, exclude_unknown,
                                            filter_cohort, group_rate, share_of_total, top_groups)

@@ -9,7 +9,6 @@ refreshed.  Each job takes (spark, tables_dir).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vigistar import model
 from vigistar.operators.aggregates import sum_measures

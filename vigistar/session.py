@@ -39,7 +39,7 @@ def code_version() -> str:
     return h.hexdigest()[:12]
 
 
-def _input_stamp(spark: SparkSession, paths: list[str]) -> str:
+def input_stamp(spark: SparkSession, paths: list[str]) -> str:
     """Size and modification time of each input, read through Hadoop's file system."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -64,7 +64,7 @@ def workspace(spark: SparkSession, purpose: str, inputs: list[str]) -> str:
     build is reused only for the same data and the same code.
     """
     digest = hashlib.sha1(
-        (purpose + "\n" + _input_stamp(spark, inputs) + "\n" + code_version()).encode()
+        (purpose + "\n" + input_stamp(spark, inputs) + "\n" + code_version()).encode()
     ).hexdigest()[:16]
     return f"{checkpoint_base(spark)}/vigistar/{purpose}-{digest}"
 
