@@ -122,3 +122,27 @@ def test_stopped_load_is_never_visible(spark, loaded):
         with pytest.raises(LoadStopped):
             load_warehouse(spark, root, cleanse_feed(_feed(spark)), _rules(spark), on_step=stop)
         assert store.current(spark, root).load_id == published
+
+
+def test_path_comparison_lists_the_cells_that_differ(spark, loaded):
+    star = StarSource(spark, loaded[1].snapshot)
+    raw = RawSource(_feed(spark).drop("row_no"))
+    diffs = {(r["report"], r["cell"]): (r["raw_n"], r["star_n"])
+             for r in reports.compare_pages(reports.report_page(raw, "SERRA"),
+                                            reports.report_page(star, "SERRA")).collect()}
+    # Only ' serra ' separates the paths here: the raw path misses it.
+    assert diffs[("dataset_shape", " | ")] == (1, 2)
+    assert diffs[("kpi_summary", "TOTAL | ")] == (1, 2)
+    assert ("kpi_summary", "CONFIRMED | ") in diffs
+    same = reports.compare_pages(reports.report_page(star), reports.report_page(star)).count()
+    assert same == 0
+
+
+def test_parameterised_sql_binds_values(spark, loaded):
+    from vigistar.plans.warehouse_sql import MUNICIPALITY_KPIS_SQL, query_warehouse
+
+    row = query_warehouse(spark, loaded[1].snapshot, MUNICIPALITY_KPIS_SQL, {"municipio": " serra "}).first()
+    assert (row["municipio"], row["total"], row["confirmed"], row["deaths"]) == ("SERRA", 2, 2, 1)
+    assert row["fatality_pct"] == 50.0
+    tricky = query_warehouse(spark, loaded[1].snapshot, MUNICIPALITY_KPIS_SQL, {"municipio": "x' OR '1'='1"})
+    assert tricky.count() == 0
