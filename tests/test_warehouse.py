@@ -146,3 +146,12 @@ def test_parameterised_sql_binds_values(spark, loaded):
     assert row["fatality_pct"] == 50.0
     tricky = query_warehouse(spark, loaded[1].snapshot, MUNICIPALITY_KPIS_SQL, {"municipio": "x' OR '1'='1"})
     assert tricky.count() == 0
+
+
+def test_expected_total_blocks_a_short_feed(spark, loaded):
+    root, _ = loaded
+    published = store.current(spark, root).load_id
+    short = load_warehouse(spark, root, cleanse_feed(_feed(spark)), _rules(spark), expected_rows=9)
+    assert not short.published
+    assert short.reconciliation[-1] == ("expected_rows", 9, 8, -1, False)
+    assert store.current(spark, root).load_id == published

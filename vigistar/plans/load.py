@@ -62,10 +62,18 @@ def fact_totals(fact: DataFrame) -> dict:
     return out
 
 
-def reconcile(source: dict, target: dict) -> list[tuple]:
-    """One (metric, source_n, target_n, diff, ok) row per control metric."""
-    return [(k, source[k], target[k], target[k] - source[k], target[k] == source[k])
+def reconcile(source: dict, target: dict, expected_rows: int | None = None) -> list[tuple]:
+    """One (metric, source_n, target_n, diff, ok) row per control metric.
+
+    With ``expected_rows`` (the row count the feed's producer announced), an
+    ``expected_rows`` metric compares it with the rows actually read.
+    """
+    rows = [(k, source[k], target[k], target[k] - source[k], target[k] == source[k])
             for k, _ in model.CONTROL_METRICS]
+    if expected_rows is not None:
+        rows.append(("expected_rows", int(expected_rows), source["rows"],
+                     source["rows"] - int(expected_rows), source["rows"] == int(expected_rows)))
+    return rows
 
 
 @dataclass
@@ -98,7 +106,8 @@ def _dimension_stats(df: DataFrame, key: str, previous_max: int) -> tuple[int, i
 def load_batch(spark: SparkSession, root: str, cleansed: DataFrame, rules: DataFrame, *,
                replace_fact: bool, id_column: str | None = None,
                position: tuple[str, str] | None = None, kind: str = "load", tag: str = "",
-               on_step: Callable[[str], None] | None = None) -> LoadResult:
+               on_step: Callable[[str], None] | None = None,
+               expected_rows: int | None = None) -> LoadResult:
     """Load one cleansed batch into the warehouse at ``root``.
 
     Ids come from ``id_column`` (such as the feed's row number) or, with
@@ -189,7 +198,7 @@ def load_batch(spark: SparkSession, root: str, cleansed: DataFrame, rules: DataF
         target_f = pool.submit(fact_totals, spark.read.parquet(segment))
         source_f = pool.submit(source_totals, staged)
         target, source = target_f.result(), source_f.result()
-    rec = reconcile(source, target)
+    rec = reconcile(source, target, expected_rows)
     _step(on_step, "reconciled")
 
     published = all(r[4] for r in rec)
@@ -235,10 +244,15 @@ def create_warehouse(spark: SparkSession, root: str) -> store.Snapshot:
 
 
 def load_warehouse(spark: SparkSession, root: str, cleansed: DataFrame, rules: DataFrame,
-                   on_step: Callable[[str], None] | None = None) -> LoadResult:
-    """Full load: keep stored members, replace the fact, ids = feed row numbers."""
+                   on_step: Callable[[str], None] | None = None,
+                   expected_rows: int | None = None) -> LoadResult:
+    """Full load: keep stored members, replace the fact, ids = feed row numbers.
+
+    ``expected_rows``, when given, must equal the rows read, or the load is
+    not published.
+    """
     return load_batch(spark, root, cleansed, rules, replace_fact=True, id_column="row_no",
-                      kind="full", on_step=on_step)
+                      kind="full", on_step=on_step, expected_rows=expected_rows)
 
 
 def load_delivery(spark: SparkSession, root: str, records: DataFrame, rules: DataFrame,
