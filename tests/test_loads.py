@@ -119,3 +119,23 @@ def test_rows_of_several_files_are_numbered_in_file_order(spark):
     expected = sorted((r[0], r["Municipio"], r["Bairro"], r["DataNotificacao"])
                       for r in feed.select("row_no", "Municipio", "Bairro", "DataNotificacao").collect())
     assert got == expected
+
+
+def test_csv_rows_keep_file_order_across_many_splits(spark):
+    rows = _rows(400)
+    df = spark.createDataFrame(rows, SCHEMA)
+    path = os.path.join(tempfile.mkdtemp(), "feed")
+    df.orderBy("row_no").drop("row_no").coalesce(1).write.option("header", True).option("sep", ";") \
+        .option("encoding", "ISO-8859-1").option("quote", '"').option("escape", '"') \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        back = read_feed_csv(spark, path, columns=("Municipio", "Bairro", "DataNotificacao"))
+        assert back.rdd.getNumPartitions() > 1
+        got = [tuple(r) for r in back.orderBy("row_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    expected = [(r["row_no"], r["Municipio"], r["Bairro"], r["DataNotificacao"])
+                for r in df.orderBy("row_no").collect()]
+    assert got == expected
