@@ -107,3 +107,22 @@ def test_pivot_unpivot_and_fill(spark):
     raw = spark.createDataFrame([(None, " x "), ("NA", "n/a")], "a string, b string")
     assert [tuple(r) for r in fill_missing(raw).collect()] == [
         ("Não Informado", " x "), ("Não Informado", "Não Informado")]
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from vigistar.operators.joins import join_bounded
+
+    left = spark.range(1000).withColumnRenamed("id", "k")
+    right = spark.range(50).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = join_bounded(left, right, ["k"], "inner", max_rows=100)
+        large = join_bounded(left, right, ["k"], "inner", max_rows=10)
+        small_plan = small._jdf.queryExecution().executedPlan().toString()
+        large_plan = large._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in small_plan
+    assert "BroadcastHashJoin" not in large_plan and "SortMergeJoin" in large_plan
+    assert small.count() == large.count() == 50
