@@ -126,3 +126,17 @@ def test_broadcast_only_below_the_bound(spark):
     assert "BroadcastHashJoin" in small_plan
     assert "BroadcastHashJoin" not in large_plan and "SortMergeJoin" in large_plan
     assert small.count() == large.count() == 50
+
+
+def test_hot_member_is_collapsed_before_the_shuffle(spark):
+    from vigistar.operators.members import distinct_members
+
+    # A third of the rows share one (municipality, neighbourhood) pair.
+    rows = [("SERRA", "CENTRO")] * 300 + [(f"M{i % 17}", f"B{i}") for i in range(600)]
+    df = spark.createDataFrame(rows, "Municipio string, Bairro string").repartition(6)
+    members = distinct_members(df, [("Municipio", "municipio"), ("Bairro", "bairro")])
+    plan = members._jdf.queryExecution().executedPlan().toString()
+    agg_lines = [l for l in plan.splitlines() if "HashAggregate" in l]
+    assert len(agg_lines) >= 2
+    assert plan.index("Exchange") > plan.index(agg_lines[0]) and plan.rindex("HashAggregate") > plan.index("Exchange")
+    assert members.count() == 601
