@@ -40,6 +40,9 @@ from vigistar.sources.delivery import line_census, parse_delivery, split_fields
 
 LANDING_GLOB = "entregas*.parquet"
 WATERMARK_DELAY = "30 days"
+# Delivery files per micro-batch of the indicator and load streams: bounds a
+# batch's size when a large backlog has landed.
+FILES_PER_TRIGGER = 1000
 MAX_MEMBER_BROADCAST = 1_000_000
 
 
@@ -106,7 +109,7 @@ def committed_results(spark: SparkSession, folder: str, name: str, schema: str)
 
 def run_indicator_stream(spark: SparkSession, landing_dir: str, out_dir: str,
                          main_location: DataFrame, rules: DataFrame,
-                         files_per_trigger: int | None = None) -> None:
+                         files_per_trigger: int | None = FILES_PER_TRIGGER) -> None:
     """Process newly landed delivery files into per-batch indicator results.
 
     Writes, per micro-batch: monthly notification counts, headline counts and
@@ -195,7 +198,7 @@ def stream_new_location_members(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_load_stream(spark: SparkSession, landing_dir: str, root: str, out_dir: str,
-                    rules: DataFrame, files_per_trigger: int | None = None) -> None:
+                    rules: DataFrame, files_per_trigger: int | None = FILES_PER_TRIGGER) -> None:
     """Append every landed delivery file to the warehouse at ``root``, exactly once.
 
     Each micro-batch is one delivery load tagged with the batch id: a replay
