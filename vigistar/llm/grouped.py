@@ -13,9 +13,7 @@ ROWS = 500_000
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = ROWS) -> Iterator[pa.Table]:
     """Tables of about ``rows`` rows with all rows of each key; the input must be sorted by ``key``."""
     waiting, n = [], 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (b.slice(at, rows) for b in batches for at in range(0, b.num_rows, rows)):
         waiting.append(batch)
         n += batch.num_rows
         if n >= rows and batch[key][0] != batch[key][batch.num_rows - 1]:
