@@ -130,8 +130,3 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mix of all documents under the standard weights."""
     return (mix(read_table(spark, tables_dir, "documents"))
             .select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies"))
-
-
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """doc_id and copies of every document that the mix takes at least once."""
-    return mix(docs).filter("copies > 0")
