@@ -28,7 +28,7 @@ from vigistar.llm.grouped import whole_groups
 
 WINDOW = 35
 #: Longer runs of one word are cut, so that a symbol never depends on words far away.
-LONGEST_RUN = 4
+LONGEST_RUN = 2
 _NO_SYMBOL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -45,7 +45,7 @@ def recompress(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray,
     at = np.flatnonzero(~equal | long_run)
     names = passages.mix(words[at] + np.diff(at, append=len(words)).astype(np.uint64))
     before, after, longest = LONGEST_RUN, LONGEST_RUN + 1, LONGEST_RUN
-    while window - (before + longest) - (after + longest) + 1 >= 2 * longest:
+    while window - (before + longest) - (after + 3 * longest) + 1 >= 2 * longest:
         heads = (names >> np.uint64(40)) & np.uint64(1) == 1
         joins = np.flatnonzero(~heads[:-1] & heads[1:])
         names[joins] = passages.mix(names[joins] * np.uint64(3) + names[joins + 1])
@@ -53,6 +53,9 @@ def recompress(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray,
         stays[joins + 1] = False
         at, names = at[stays], names[stays]
         before, after, longest = before + longest, after + longest, 2 * longest
+    # A symbol together with its successor is rare outside repeated passages, even if it is a common word.
+    names = passages.mix(names * np.uint64(5) + np.r_[names[1:], np.zeros(1, np.uint64)][:len(names)])
+    after += longest
     return at, names, before, after
 
 
@@ -116,10 +119,15 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = table["name"].to_numpy()[row]
         order = np.lexsort((words, name))
         same = (words[order][1:] == words[order][:-1]) & (name[order][1:] == name[order][:-1])
-        found = order[np.r_[same, False][:len(order)] | np.r_[False, same][:len(order)]]
+        found = np.zeros(len(row) + 1, bool)
+        found[order] = np.r_[same, False][:len(order)] | np.r_[False, same][:len(order)]
+        # Neighbouring windows of one stretch leave as one run.
+        joined = found[1:-1] & found[:-2] & (row[1:] == row[:-1])
+        first = np.flatnonzero(found[:-1] & ~np.r_[False, joined][:len(row)])
+        last = np.flatnonzero(found[:-1] & ~np.r_[joined, False][:len(row)])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(table["doc_id"].to_numpy()[row[found]]), pa.array(place[found]),
-             pa.array(np.ones(len(found), np.int64))], ["doc_id", "start", "count"])
+            [pa.array(table["doc_id"].to_numpy()[row[first]]), pa.array(place[first]),
+             pa.array(last - first + 1)], ["doc_id", "start", "count"])
 
 
 def _kept(window: int):
