@@ -8,6 +8,8 @@ from vigistar import model
 from vigistar.plans.cleanse import cleanse_feed
 from vigistar.plans.load import load_warehouse
 from vigistar.sources import store
+from vigistar.sources.delivery import parse_delivery
+from vigistar.streaming import deliveries
 from vigistar.streaming.deliveries import (committed_results, daily_counts_with_watermark,
                                            monthly_counts_of,
                                            new_location_members_of, run_indicator_stream,
@@ -121,3 +123,20 @@ def test_uncommitted_or_repeated_attempts_are_not_double_counted(spark):
     other.commit(spark)
     got = {r["month"]: r["n"] for r in monthly_counts_of(spark, out).collect()}
     assert got == {"2023-04": 5, "2023-05": 2}
+
+
+def test_parts_of_one_delivery_may_arrive_in_different_batches(spark, data_dir, scratch_dir):
+    """A header and its body in different part files, one file per micro-batch, lose no line."""
+    lines = spark.read.parquet(str(data_dir / "sf0.001" / "entregas.parquet"))
+    lines.repartition(4).write.parquet(f"{scratch_dir}/entregas.parquet")
+    seen = []
+
+    def process(batch, batch_id):
+        records, malformed = parse_delivery(batch, headers=deliveries.landed_headers(spark, scratch_dir))
+        seen.append((records.count(), malformed.count()))
+
+    deliveries._run(deliveries.line_stream(spark, scratch_dir, files_per_trigger=1), process,
+                    f"{scratch_dir}/_checkpoint")
+    records, malformed = parse_delivery(lines)
+    assert len(seen) == 4
+    assert tuple(map(sum, zip(*seen))) == (records.count(), malformed.count())

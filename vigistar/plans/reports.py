@@ -346,7 +346,7 @@ def compare_pages(raw_page: DataFrame, star_page: DataFrame) -> DataFrame:
     raw_cells = counts.groupBy("report", label("row_label"), label("column_label")).agg(
         F.sum("value").alias("raw_value"))
     star_cells = star_page.filter(F.col("row_label") != F.lit("fatality_pct")).select(
-        "report", label("row_label"), label("column_label"), F.col("value").alias("star_value"))
+        "report", "row_label", "column_label", F.col("value").alias("star_value"))
     joined = raw_cells.join(star_cells, ["report", "row_label", "column_label"], "full_outer")
     diff = joined.filter(~F.col("raw_value").eqNullSafe(F.col("star_value")))
     return diff.select(

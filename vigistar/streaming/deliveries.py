@@ -48,11 +48,17 @@ MAX_MEMBER_BROADCAST = 1_000_000
 
 def line_stream(spark: SparkSession, landing_dir: str, glob: str = LANDING_GLOB,
                 files_per_trigger: int | None = None) -> DataFrame:
-    """Delivery line files landing in ``landing_dir`` as a stream."""
-    reader = spark.readStream.schema(model.DELIVERY_LINE_SCHEMA).option("pathGlobFilter", glob)
+    """Delivery line tables landing in ``landing_dir`` as a stream, single files or folders of part files."""
+    reader = spark.readStream.schema(model.DELIVERY_LINE_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir}/{glob}")
+
+
+def landed_headers(spark: SparkSession, landing_dir: str, glob: str = LANDING_GLOB) -> DataFrame:
+    """Header lines of everything landed so far: a delivery's parts can be spread over micro-batches."""
+    return (spark.read.schema(model.DELIVERY_LINE_SCHEMA).parquet(f"{landing_dir}/{glob}")
+            .filter(F.col("linha") == 1))
 
 
 class BatchOutputs:
@@ -119,7 +125,7 @@ def run_indicator_stream(spark: SparkSession, landing_dir: str, out_dir: str,
 
     def process(lines: DataFrame, batch_id: int) -> None:
         out = BatchOutputs(out_dir, batch_id)
-        records, _ = parse_delivery(lines)
+        records, _ = parse_delivery(lines, headers=landed_headers(lines.sparkSession, landing_dir))
         tagged = with_region(cleanse_feed(records), rules, n_rules)
         out.write(tagged, "records")
         rows = lines.sparkSession.read.parquet(out.path("records"))
@@ -211,7 +217,8 @@ def run_load_stream(spark: SparkSession, landing_dir: str, root: str, out_dir: s
         out = BatchOutputs(out_dir, batch_id)
         out.write(lines, "lines")
         batch = session.read.parquet(out.path("lines"))
-        records, _ = parse_delivery(batch)
+        headers = landed_headers(session, landing_dir)
+        records, _ = parse_delivery(batch, headers=headers)
         result = load_delivery(session, root, cleanse_feed(records), rules, f"stream-{batch_id}")
         if not result.published:
             raise RuntimeError(f"batch {batch_id} failed reconciliation: {result.reconciliation}")
@@ -220,7 +227,7 @@ def run_load_stream(spark: SparkSession, landing_dir: str, root: str, out_dir: s
         segment = session.read.parquet(snap.tables[model.FACT_TABLE][-1]).select("id_notificacao")
         loaded = staged.join(segment, "id_notificacao", "inner").groupBy("arquivo").agg(
             F.count(F.lit(1)).alias("n_loaded"))
-        census = line_census(batch)
+        census = line_census(batch, headers)
         out.write(census.join(loaded, "arquivo", "left").select(
             "arquivo", "n_lines", "n_records", "n_quarantined",
             F.coalesce(F.col("n_loaded"), F.lit(0)).cast("long").alias("n_loaded"),
@@ -238,9 +245,9 @@ def stream_delivery_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = f"{out}/warehouse"
     ensure_main_load(spark, root, tables_dir)
     run_load_stream(spark, tables_dir, root, out, region_rules(spark, tables_dir))
-    return committed_results(spark, out, "files",
-                       "arquivo string, n_lines bigint, n_records bigint, n_quarantined bigint, "
-                       "n_loaded bigint")
+    counts = ["n_lines", "n_records", "n_quarantined", "n_loaded"]
+    parts = committed_results(spark, out, "files", ", ".join(["arquivo string", *(f"{c} bigint" for c in counts)]))
+    return parts.groupBy("arquivo").agg(*[F.sum(c).alias(c) for c in counts])
 
 
 # ----------------------------------------------------------------------------
