@@ -1,6 +1,8 @@
 import datetime as dt
 import os
 import tempfile
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from vigistar import model
 from vigistar.plans.cleanse import cleanse_feed
 from vigistar.plans.delivery import key_stability_of, load_in_batches_into
 from vigistar.plans.load import load_delivery, load_warehouse
+from vigistar.plans.warehouse import load_warehouse_job, star_snapshot
 from vigistar.sources import store
 from vigistar.sources.feed import read_feed, read_feed_csv
 
@@ -69,6 +72,47 @@ def test_delivery_keeps_keys_and_continues_ids(spark):
     assert store.current(spark, root).read(spark, model.FACT_TABLE).count() == 42
 
 
+def test_overlapping_deliveries_are_both_loaded_once(spark):
+    root = tempfile.mkdtemp()
+    main = spark.createDataFrame(_rows(10), SCHEMA)
+    before = load_warehouse(spark, root, cleanse_feed(main), _rules(spark)).snapshot
+    both_started = threading.Barrier(2)
+
+    def load(name):
+        waits = iter([True])
+
+        def meet(step):
+            if step == model.FACT_TABLE and next(waits, False):
+                both_started.wait(timeout=120)
+
+        late = spark.createDataFrame(_rows(6, start=100), SCHEMA).withColumnRenamed("row_no", "linha") \
+            .withColumn("arquivo", F.lit(name))
+        return load_delivery(spark, root, cleanse_feed(late), _rules(spark), name, on_step=meet)
+
+    with ThreadPoolExecutor(2) as pool:
+        results = list(pool.map(load, ["a", "b"]))
+    assert all(r.published for r in results)
+    after = store.current(spark, root)
+    assert [tag for _, _, tag in store.history(spark, root)][1:] in (["a", "b"], ["b", "a"])
+    ids = sorted(r[0] for r in after.read(spark, model.FACT_TABLE).select("id_notificacao").collect())
+    assert ids == list(range(1, 23))
+    assert all(r["changed_keys"] == 0 for r in key_stability_of(spark, before, after).collect())
+
+
+def test_revised_feed_keeps_the_keys_of_its_warehouse(spark, scratch_dir):
+    _rules(spark).write.parquet(f"{scratch_dir}/regionais.parquet")
+    feed = f"{scratch_dir}/notificacoes.parquet"
+    spark.createDataFrame(_rows(10), SCHEMA).drop("row_no").write.parquet(feed)
+    before = star_snapshot(spark, scratch_dir)
+    assert star_snapshot(spark, scratch_dir).load_id == before.load_id
+    spark.createDataFrame([("0", *r[2:]) for r in _rows(3)], SCHEMA.split(", ", 1)[1]) \
+        .write.mode("append").parquet(feed)
+    assert all(r["ok"] for r in load_warehouse_job(spark, scratch_dir).collect())
+    after = star_snapshot(spark, scratch_dir)
+    assert after.root == before.root and after.read(spark, model.FACT_TABLE).count() == 13
+    assert all(r["changed_keys"] == 0 for r in key_stability_of(spark, before, after).collect())
+
+
 def test_latin1_csv_round_trip(spark):
     rows = _rows(9)
     rows[0] = (1, *["Vitória; \"centro\"" if c == "Bairro" else ("  " if c == "Sexo" else None)

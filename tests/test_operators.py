@@ -48,37 +48,47 @@ def test_dated_region_assignment(spark):
 
 
 def _tagged(spark, rows):
-    return spark.createDataFrame(rows, "Municipio string, Bairro string, regional_saude string")
+    return spark.createDataFrame(rows, "Municipio string, Bairro string, regional_saude string, data_inicio date")
+
+
+SOUTH = ("ANCHIETA", "CENTRO", "SUL", dt.date(2020, 1, 1))
+METRO = ("ANCHIETA", "CENTRO", "METROPOLITANA", dt.date(2021, 1, 1))
+SOUTH_AGAIN = ("ANCHIETA", "CENTRO", "SUL", dt.date(2022, 1, 1))
+
+
+def _history(spark, batches):
+    dim = None
+    for b in batches:
+        dim, _ = build_dim_location(b, dim)
+        dim = spark.createDataFrame(dim.collect(), dim.schema)
+    keys = [r["sk_localidade"] for r in dim.collect()]
+    assert len(keys) == len(set(keys))
+    rows = dim.filter(F.col("sk_localidade") != -1).orderBy("versao").select(
+        "regional_saude", "data_inicio", "data_fim", "versao", "flg_atual").collect()
+    return [tuple(r) for r in rows]
 
 
 def test_location_history_is_the_same_in_every_arrival_order(spark):
-    rules = _rules(spark)
-    old = _tagged(spark, [("ANCHIETA", "CENTRO", "SUL")])
-    new = _tagged(spark, [("ANCHIETA", "CENTRO", "METROPOLITANA")])
-    orders = {"old_then_new": [old, new], "new_then_old": [new, old], "together": [old.unionByName(new)]}
-    histories = {}
-    for name, batches in orders.items():
-        dim = None
-        for b in batches:
-            dim, _ = build_dim_location(spark, b, rules, dim)
-            dim = spark.createDataFrame(dim.collect(), dim.schema)
-        rows = dim.filter(F.col("sk_localidade") != -1).orderBy("versao").select(
-            "regional_saude", "data_inicio", "data_fim", "versao", "flg_atual").collect()
-        histories[name] = [tuple(r) for r in rows]
-        keys = [r["sk_localidade"] for r in dim.collect()]
-        assert len(keys) == len(set(keys))
+    old, new = _tagged(spark, [SOUTH]), _tagged(spark, [METRO])
     expected = [("SUL", dt.date(2020, 1, 1), dt.date(2020, 12, 31), 1, False),
                 ("METROPOLITANA", dt.date(2021, 1, 1), dt.date(9999, 12, 31), 2, True)]
-    assert all(h == expected for h in histories.values())
+    for batches in ([old, new], [new, old], [old.unionByName(new)]):
+        assert _history(spark, batches) == expected
+
+
+def test_return_to_an_earlier_region_makes_it_current_again(spark):
+    first, metro, again = (_tagged(spark, [r]) for r in (SOUTH, METRO, SOUTH_AGAIN))
+    expected = [("METROPOLITANA", dt.date(2020, 1, 1), dt.date(2021, 12, 31), 1, False),
+                ("SUL", dt.date(2022, 1, 1), dt.date(9999, 12, 31), 2, True)]
+    for batches in ([metro, again], [first, metro, again], [again, metro, first]):
+        assert _history(spark, batches) == expected
 
 
 def test_stored_location_keys_survive_a_late_older_region(spark):
-    rules = _rules(spark)
-    first, _ = build_dim_location(spark, _tagged(spark, [("ANCHIETA", "CENTRO", "METROPOLITANA")]),
-                                  rules, None)
+    first, _ = build_dim_location(_tagged(spark, [METRO]), None)
     first = spark.createDataFrame(first.collect(), first.schema)
     key = first.filter(F.col("regional_saude") == "METROPOLITANA").first()["sk_localidade"]
-    second, added = build_dim_location(spark, _tagged(spark, [("ANCHIETA", "CENTRO", "SUL")]), rules, first)
+    second, added = build_dim_location(_tagged(spark, [SOUTH]), first)
     row = second.filter(F.col("regional_saude") == "METROPOLITANA").first()
     assert row["sk_localidade"] == key and row["versao"] == 2 and row["data_inicio"] == dt.date(2021, 1, 1)
     assert added.count() == 1

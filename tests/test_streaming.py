@@ -56,21 +56,21 @@ def test_indicators_survive_restarts_without_doubling(spark):
                                  _line(DataNotificacao="2023-04-01", Classificacao="Confirmados", Municipio="SERRA"),
                                  _line(DataNotificacao="2023-04-02", Evolucao="Cura", Municipio="Serra "),
                                  "cut;short"])
-    run_indicator_stream(spark, landing, out, _empty_location(spark), _rules(spark))
-    run_indicator_stream(spark, landing, out, _empty_location(spark), _rules(spark))
+    run_indicator_stream(spark, landing, out, _rules(spark))
+    run_indicator_stream(spark, landing, out, _rules(spark))
     kpis = running_kpis_of(spark, out).first()
     assert (kpis["total"], kpis["confirmed"], kpis["recovered"]) == (2, 1, 1)
     _land(spark, landing, "f2", [HEADER,
                                  _line(DataNotificacao="2020-05-01", Evolucao="Óbito pelo COVID-19",
                                        Classificacao="CONFIRMADOS"),
                                  _line(DataNotificacao="sem data")])
-    run_indicator_stream(spark, landing, out, _empty_location(spark), _rules(spark))
+    run_indicator_stream(spark, landing, out, _rules(spark))
     kpis = running_kpis_of(spark, out).first()
     assert tuple(kpis) == (4, 2, 1, 1, 50.0)
     months = {r["month"]: r["n"] for r in monthly_counts_of(spark, out).collect()}
     assert months == {"2023-04": 2, "2020-05": 1}
     members = {(r["municipio"], r["bairro"], r["regional_saude"]): r["n_records"]
-               for r in new_location_members_of(spark, out).collect()}
+               for r in new_location_members_of(spark, out, _empty_location(spark)).collect()}
     assert members[("SERRA", model.UNKNOWN, "METROPOLITANA")] == 2
 
 
@@ -80,11 +80,21 @@ def test_watermark_drops_records_that_arrive_too_late(spark):
     _land(spark, landing, "b", [HEADER] + [_line(DataNotificacao="2023-07-01")] * 2)
     _land(spark, landing, "c", [HEADER, _line(DataNotificacao="2023-08-15")])
     _land(spark, landing, "d", [HEADER, _line(DataNotificacao="2023-05-01"), "bad;line"])
-    daily_counts_with_watermark(spark, landing, out, "10 days", files_per_trigger=1)
-    got = {r["day"]: r["n"] for r in spark.read.parquet(f"{out}/daily").collect()}
+    counts = daily_counts_with_watermark(spark, landing, out, "10 days", files_per_trigger=1)
     # One file per micro-batch: the May record of the last file is behind the
-    # watermark set by July and August, so it is dropped; August stays open.
-    assert got == {dt.date(2023, 5, 1): 3, dt.date(2023, 7, 1): 2}
+    # watermark set by July and August, so it is dropped; August is still open.
+    assert {r["day"]: r["n"] for r in counts.collect()} == {
+        dt.date(2023, 5, 1): 3, dt.date(2023, 7, 1): 2, dt.date(2023, 8, 15): 1}
+
+
+def test_mistyped_year_and_other_column_order_change_no_other_day(spark):
+    landing, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _land(spark, landing, "a", [HEADER, _line(DataNotificacao="2203-05-01"), _line(DataNotificacao="2023-05-01")])
+    turned = model.FEED_COLUMNS[::-1]
+    _land(spark, landing, "b", [";".join(turned), ";".join(
+        "2023-05-02" if c == "DataNotificacao" else "" for c in turned)])
+    counts = daily_counts_with_watermark(spark, landing, out, "10 days", files_per_trigger=1)
+    assert {r["day"]: r["n"] for r in counts.collect()} == {dt.date(2023, 5, 1): 1, dt.date(2023, 5, 2): 1}
 
 
 def test_stream_load_appends_each_file_once(spark):

@@ -230,6 +230,9 @@ LOCATION_SCHEMA = T.StructType([
     T.StructField("flg_atual", T.BooleanType()),
 ])
 
+# As stored: with the start of the region's assignment, which the first version of a pair doesn't show.
+STORED_LOCATION_SCHEMA = T.StructType([*LOCATION_SCHEMA, T.StructField("valido_de", T.DateType())])
+
 DATE_SCHEMA = T.StructType([
     T.StructField("sk_tempo", T.IntegerType()),
     T.StructField("data", T.DateType()),

@@ -51,8 +51,3 @@ def assign_region(df: DataFrame, rules: DataFrame, municipality: str, day: Colum
             .withColumn("data_inicio",
                         F.coalesce(F.col("_rule.valido_de"), F.lit(default_start)))
             .drop("_rule", "_rules", "_rule_day", "_rule_municipio"))
-
-
-def region_start_dates(rules: DataFrame) -> DataFrame:
-    """Effective start of each (municipality, region) assignment."""
-    return rules.groupBy("municipio", "regional_saude").agg(F.min("valido_de").alias("_effective"))

@@ -9,9 +9,7 @@ from vigistar import model
 from vigistar.functions.dates import date_key
 from vigistar.functions.text import natural_key
 from vigistar.operators.ids import assign_surrogate_keys
-from vigistar.operators.joins import join_bounded
 from vigistar.operators.members import max_key, new_members
-from vigistar.operators.regions import MAX_BROADCAST_RULES, region_start_dates
 from vigistar.operators.scd2 import rebuild_versions
 
 LOCATION_MEMBER = ("municipio", "bairro", "regional_saude")
@@ -44,47 +42,45 @@ def build_dim_date(spark: SparkSession, start=model.CALENDAR_START,
 def unknown_location(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         [(model.UNKNOWN_KEY, model.UNKNOWN, model.UNKNOWN, model.UNKNOWN, model.STATE,
-          model.UNKNOWN_NK, model.UNKNOWN_DAY, model.OPEN_END_DAY, 1, True)],
-        model.LOCATION_SCHEMA)
+          model.UNKNOWN_NK, model.UNKNOWN_DAY, model.OPEN_END_DAY, 1, True, model.UNKNOWN_DAY)],
+        model.STORED_LOCATION_SCHEMA)
 
 
 def location_members(with_region: DataFrame) -> DataFrame:
-    """Distinct (municipio, bairro, regional_saude) of rows that carry a region."""
-    return with_region.select(
-        F.col("Municipio").alias("municipio"), F.col("Bairro").alias("bairro"),
-        "regional_saude").distinct()
+    """Distinct (municipio, bairro, regional_saude) with the latest assignment that led to the region."""
+    return with_region.groupBy(
+        F.col("Municipio").alias("municipio"), F.col("Bairro").alias("bairro"), "regional_saude",
+    ).agg(F.max("data_inicio").alias("valido_de"))
 
 
-def build_dim_location(spark: SparkSession, with_region: DataFrame, rules: DataFrame,
-                       stored: DataFrame | None, stored_max: int | None = None,
-                       n_rules: int | None = None) -> tuple[DataFrame, DataFrame]:
+def build_dim_location(with_region: DataFrame, stored: DataFrame | None,
+                       stored_max: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Location dimension with type 2 history on the health region.
 
     New (municipio, bairro, regional_saude) members get keys after the stored
-    maximum; stored members keep theirs.  Every version's start is re-derived
-    from the assignment rules and versions are renumbered by that date, so
-    the history is the same whatever the order in which regions arrive.
+    maximum; stored members keep theirs.  Versions are numbered by the start
+    of the assignment that their rows matched, the latest one when a
+    municipality returned to an earlier region, so the history is the same
+    whatever the order in which rows arrive.
     Returns (full dimension, new members).
     """
     observed = location_members(with_region)
     fresh = new_members(observed, stored, LOCATION_MEMBER, "sk_localidade")
     start = (max_key(stored, "sk_localidade") if stored_max is None else stored_max) + 1
     added = assign_surrogate_keys(fresh, LOCATION_MEMBER, start, "sk_localidade")
-    kept = (stored.filter(F.col("sk_localidade") != F.lit(model.UNKNOWN_KEY))
-            .select("sk_localidade", *LOCATION_MEMBER)) if stored is not None else None
-    members = added.select("sk_localidade", *LOCATION_MEMBER)
-    if kept is not None:
-        members = kept.unionByName(members)
-    starts = region_start_dates(rules)
-    dated = join_bounded(members, starts, ["municipio", "regional_saude"], "left",
-                         max_rows=MAX_BROADCAST_RULES, known_rows=n_rules)
-    dated = dated.withColumn("_effective", F.coalesce("_effective", F.lit(model.FIRST_VALID_DAY)))
-    versioned = rebuild_versions(dated, ["municipio", "bairro"], "_effective", ["regional_saude"],
+    columns = ["sk_localidade", *LOCATION_MEMBER, "valido_de"]
+    members = added.select(columns)
+    if stored is not None:
+        kept = stored.filter(F.col("sk_localidade") != F.lit(model.UNKNOWN_KEY)).select(columns)
+        seen = observed.withColumn("sk_localidade", F.lit(None).cast("long")).select(columns)
+        members = kept.unionByName(members).unionByName(seen).groupBy(*LOCATION_MEMBER).agg(
+            F.max("sk_localidade").alias("sk_localidade"), F.max("valido_de").alias("valido_de"))
+    versioned = rebuild_versions(members, ["municipio", "bairro"], "valido_de", ["regional_saude"],
                                  model.FIRST_VALID_DAY, model.OPEN_END_DAY)
     full = versioned.select(
         "sk_localidade", "municipio", "bairro", "regional_saude",
         F.lit(model.STATE).alias("estado"),
         natural_key(["municipio", "bairro"]).alias("nk_localidade"),
-        "data_inicio", "data_fim", "versao", "flg_atual",
-    ).unionByName(unknown_location(spark))
+        "data_inicio", "data_fim", "versao", "flg_atual", "valido_de",
+    ).unionByName(unknown_location(with_region.sparkSession))
     return full, added

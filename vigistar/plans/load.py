@@ -37,6 +37,10 @@ RECONCILIATION_SCHEMA = T.StructType([
 
 # The cleansed batch with region and ids, as staged by its load.
 STAGE_TABLE = "_staged"
+# A batch's records before they are numbered.
+RECORD_TABLE = "_records"
+# Loads that others overtake are repeated this often before they give up.
+MAX_ATTEMPTS = 10
 
 
 def source_totals(cleansed: DataFrame) -> dict:
@@ -115,7 +119,8 @@ def load_batch(spark: SparkSession, root: str, cleansed: DataFrame, rules: DataF
     order.  With ``replace_fact`` the published fact holds only this batch;
     otherwise the batch is appended as a new segment.  Independent
     dimension writes are submitted concurrently so their jobs share the
-    cluster instead of queueing.
+    cluster instead of queueing.  Raises ``store.Superseded``, with nothing
+    published, when another load was published in the meantime.
     """
     snap = store.current(spark, root)
     load_id = store.new_load_id()
@@ -125,20 +130,22 @@ def load_batch(spark: SparkSession, root: str, cleansed: DataFrame, rules: DataF
     def out(table: str) -> str:
         return store.load_dir(root, load_id, table)
 
-    def stored(table: str) -> DataFrame | None:
-        return snap.read(spark, table) if snap is not None and snap.has(table) else None
+    def stored(table: str, schema: T.StructType | None = None) -> DataFrame | None:
+        return snap.read(spark, table, schema) if snap is not None and snap.has(table) else None
 
     # Stage the cleansed batch once, with its region and ids: every dimension,
     # the fact and the source totals read this table, column-pruned, instead
     # of re-cleansing the feed, and a lost executor re-reads it from storage.
-    n_rules = rules.count()
-    rows = with_region(cleansed, rules, n_rules)
+    rows = with_region(cleansed, rules)
     if id_column is None:
         if position is None:
             raise ValueError("give id_column or position")
         start = 1
         if snap is not None and not replace_fact:
             start = stored_max.get(model.FACT_TABLE, 0) + 1
+        # Numbering reads its input several times: let it read stored records.
+        store.write_table(rows, out(RECORD_TABLE))
+        rows = spark.read.parquet(out(RECORD_TABLE))
         rows = assign_positional_ids(rows, position[0], position[1], start, "_id")
         id_column = "_id"
     store.write_table(rows, out(STAGE_TABLE))
@@ -161,8 +168,8 @@ def load_batch(spark: SparkSession, root: str, cleansed: DataFrame, rules: DataF
 
     def location_task():
         previous = stored_max.get(model.LOCATION.table, model.UNKNOWN_KEY)
-        full, _ = build_dim_location(spark, staged, rules, stored(model.LOCATION.table),
-                                     previous, n_rules)
+        full, _ = build_dim_location(
+            staged, stored(model.LOCATION.table, model.STORED_LOCATION_SCHEMA), previous)
         store.write_table(full, out(model.LOCATION.table))
         written = spark.read.parquet(out(model.LOCATION.table))
         return (model.LOCATION.table, [out(model.LOCATION.table)],
@@ -209,7 +216,8 @@ def load_batch(spark: SparkSession, root: str, cleansed: DataFrame, rules: DataF
         max_keys[model.FACT_TABLE] = max(int(last_id or 0), stored_max.get(model.FACT_TABLE, 0))
     row_counts[model.FACT_TABLE] = target["rows"] + (
         0 if (replace_fact or snap is None) else (snap.row_counts or {}).get(model.FACT_TABLE, 0))
-    new_snap = (store.publish(spark, root, load_id, kind, tag, tables, max_keys, rec, row_counts)
+    new_snap = (store.publish(spark, root, load_id, kind, tag, tables, max_keys, rec, row_counts,
+                              base=snap)
                 if published else None)
     if published:
         _step(on_step, "published")
@@ -243,25 +251,42 @@ def create_warehouse(spark: SparkSession, root: str) -> store.Snapshot:
     return store.publish(spark, root, load_id, "create", "", tables, max_keys, [], counts)
 
 
+def repeat_superseded(load: Callable[[], LoadResult]) -> LoadResult:
+    """Run a load again, from the then latest snapshot, as long as others overtake it."""
+    for _ in range(MAX_ATTEMPTS - 1):
+        try:
+            return load()
+        except store.Superseded:
+            continue
+    return load()
+
+
 def load_warehouse(spark: SparkSession, root: str, cleansed: DataFrame, rules: DataFrame,
                    on_step: Callable[[str], None] | None = None,
-                   expected_rows: int | None = None) -> LoadResult:
+                   expected_rows: int | None = None, tag: str = "") -> LoadResult:
     """Full load: keep stored members, replace the fact, ids = feed row numbers.
 
     ``expected_rows``, when given, must equal the rows read, or the load is
     not published.
     """
-    return load_batch(spark, root, cleansed, rules, replace_fact=True, id_column="row_no",
-                      kind="full", on_step=on_step, expected_rows=expected_rows)
+    return repeat_superseded(lambda: load_batch(
+        spark, root, cleansed, rules, replace_fact=True, id_column="row_no", kind="full", tag=tag,
+        on_step=on_step, expected_rows=expected_rows))
 
 
 def load_delivery(spark: SparkSession, root: str, records: DataFrame, rules: DataFrame,
-                  tag: str) -> LoadResult:
+                  tag: str, on_step: Callable[[str], None] | None = None) -> LoadResult:
     """Append a cleansed delivery, ids continuing in (file, line) order.
 
     A delivery whose tag was already published is not loaded again; its
-    stored reconciliation is returned instead.
+    stored reconciliation is returned instead.  Deliveries may be loaded at
+    the same time: one that another overtakes is repeated after it.
     """
+    return repeat_superseded(lambda: _load_delivery_once(spark, root, records, rules, tag, on_step))
+
+
+def _load_delivery_once(spark: SparkSession, root: str, records: DataFrame, rules: DataFrame, tag: str,
+                        on_step: Callable[[str], None] | None) -> LoadResult:
     done = store.published_tags(spark, root, "delivery")
     if done is not None:
         hit = done.filter(F.col("tag") == F.lit(tag)).limit(1).first()
@@ -269,4 +294,4 @@ def load_delivery(spark: SparkSession, root: str, records: DataFrame, rules: Dat
             snap = store.snapshot_of(spark, root, hit["load_id"])
             return LoadResult(hit["load_id"], True, snap.reconciliation, snap)
     return load_batch(spark, root, records, rules, replace_fact=False,
-                      position=("arquivo", "linha"), kind="delivery", tag=tag)
+                      position=("arquivo", "linha"), kind="delivery", tag=tag, on_step=on_step)

@@ -2,8 +2,8 @@
 
 The warehouse built from a folder's feed and region rules is kept under the
 session's checkpoint directory and reused by every report until the inputs
-or the code change, just as dashboards read a warehouse that the nightly load
-refreshed.  Each job takes (spark, tables_dir).
+change.  A changed feed is loaded into the same warehouse, so members keep
+their keys.  Each job takes (spark, tables_dir).
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from vigistar import model
 from vigistar.operators.aggregates import sum_measures
 from vigistar.plans.cleanse import cleansed_feed, feed_path, region_rules, rules_path
-from vigistar.plans.load import load_warehouse
-from vigistar.session import workspace
+from vigistar.plans.load import LoadResult, load_warehouse
+from vigistar.session import input_stamp, workspace
 from vigistar.sources import store
 
 
@@ -23,13 +23,20 @@ def warehouse_root(spark: SparkSession, tables_dir: str) -> str:
     return workspace(spark, "warehouse", [feed_path(tables_dir), rules_path(tables_dir)])
 
 
+def _stamp(spark: SparkSession, tables_dir: str) -> str:
+    return input_stamp(spark, [feed_path(tables_dir), rules_path(tables_dir)])
+
+
+def _load(spark: SparkSession, tables_dir: str) -> LoadResult:
+    return load_warehouse(spark, warehouse_root(spark, tables_dir), cleansed_feed(spark, tables_dir),
+                          region_rules(spark, tables_dir), tag=_stamp(spark, tables_dir))
+
+
 def star_snapshot(spark: SparkSession, tables_dir: str) -> store.Snapshot:
-    """The published warehouse of ``tables_dir``, loading it first when absent."""
-    root = warehouse_root(spark, tables_dir)
-    snap = store.current(spark, root)
-    if snap is None:
-        result = load_warehouse(spark, root, cleansed_feed(spark, tables_dir),
-                                region_rules(spark, tables_dir))
+    """The published warehouse of ``tables_dir``, loaded first when absent or older than the feed."""
+    snap = store.current(spark, warehouse_root(spark, tables_dir))
+    if snap is None or snap.tag != _stamp(spark, tables_dir):
+        result = _load(spark, tables_dir)
         if not result.published:
             raise RuntimeError(f"warehouse load failed reconciliation: {result.reconciliation}")
         snap = result.snapshot
@@ -42,10 +49,7 @@ def load_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     Members stored by earlier loads keep their keys; the fact is replaced;
     the new load is published only when every control total matches.
     """
-    root = warehouse_root(spark, tables_dir)
-    result = load_warehouse(spark, root, cleansed_feed(spark, tables_dir),
-                            region_rules(spark, tables_dir))
-    return result.reconciliation_frame(spark)
+    return _load(spark, tables_dir).reconciliation_frame(spark)
 
 
 def _table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:

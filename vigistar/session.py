@@ -5,12 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
-from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-_PACKAGE_DIR = Path(__file__).resolve().parent
-
 
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -30,15 +28,6 @@ def checkpoint_base(spark: SparkSession) -> str:
     return base
 
 
-def code_version() -> str:
-    """Digest of the package source, so stored builds from other code are not reused."""
-    h = hashlib.sha1()
-    for path in sorted(_PACKAGE_DIR.rglob("*.py")):
-        h.update(str(path.relative_to(_PACKAGE_DIR)).encode())
-        h.update(path.read_bytes())
-    return h.hexdigest()[:12]
-
-
 def input_stamp(spark: SparkSession, paths: list[str]) -> str:
     """Size and modification time of each input, read through Hadoop's file system."""
     jvm = spark.sparkContext._jvm
@@ -58,17 +47,37 @@ def input_stamp(spark: SparkSession, paths: list[str]) -> str:
 
 
 def workspace(spark: SparkSession, purpose: str, inputs: list[str]) -> str:
-    """A folder for one purpose over given inputs, stable across sessions.
+    """A folder for one purpose over given inputs, stable across sessions and releases.
 
-    The folder name digests the inputs' identity and the code version, so a
-    build is reused only for the same data and the same code.
+    Its name depends on the names of the inputs alone, so what was stored for
+    a table's path is found again after the table got new rows.
     """
-    digest = hashlib.sha1(
-        (purpose + "\n" + input_stamp(spark, inputs) + "\n" + code_version()).encode()
-    ).hexdigest()[:16]
+    digest = hashlib.sha1("\n".join([purpose, *inputs]).encode()).hexdigest()[:16]
     return f"{checkpoint_base(spark)}/vigistar/{purpose}-{digest}"
 
 
 def scratch(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint directory for one run."""
     return f"{checkpoint_base(spark)}/vigistar/runs/{purpose}-{os.getpid()}-{os.urandom(6).hex()}"
+
+
+def claim_folder(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder unless the new name is taken, and say whether that worked.
+
+    One atomic step on file systems with atomic renames, so of several
+    writers that want the same name exactly one gets it.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = hadoop.Path(target)
+    path = path.getFileSystem(conf).makeQualified(path)
+    files = hadoop.FileContext.getFileContext(path.toUri(), conf)
+    files.mkdir(path.getParent(), hadoop.permission.FsPermission.getDirDefault(), True)
+    keep_existing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+    try:
+        files.rename(files.makeQualified(hadoop.Path(source)), path, keep_existing)
+    except Py4JJavaError:
+        if files.util().exists(path):
+            return False
+        raise
+    return True

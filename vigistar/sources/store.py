@@ -3,12 +3,14 @@
 Layout under a warehouse root::
 
     <root>/loads/<load_id>/<table>/     Parquet files written by one load
-    <root>/_manifest/                   one row per published load
+    <root>/_manifest/version=<n>/       one row for each published load
 
 A load writes every table it changes into its own directory.  Readers only
-see loads listed in the manifest, and a load is listed by appending a single
-one-row file after its reconciliation passed, so a stopped or failed load is
-never visible and a published warehouse is never partial.  The fact table is
+see loads listed in the manifest, and a load is listed in one step after its
+reconciliation passed, so a stopped or failed load is never visible and a
+published warehouse is never partial.  A load that started from version n can
+only become version n + 1.  Of loads that overlap one gets that number; the
+others are refused and start again from what it published.  The fact table is
 a list of segments: an incremental load adds one segment instead of
 rewriting the stored facts.
 """
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigistar import model
+from vigistar.session import claim_folder
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("load_id", T.StringType()),
@@ -43,6 +46,19 @@ MANIFEST_SCHEMA = T.StructType([
     ]))),
 ])
 
+STORED_MANIFEST_SCHEMA = T.StructType([*MANIFEST_SCHEMA, T.StructField("version", T.LongType())])
+
+TABLE_SCHEMAS = {
+    model.DIM_DATE_TABLE: model.DATE_SCHEMA,
+    model.LOCATION.table: model.LOCATION_SCHEMA,
+    model.FACT_TABLE: model.FACT_SCHEMA,
+    **{d.table: d.schema() for d in model.PROFILE_DIMENSIONS},
+}
+
+
+class Superseded(RuntimeError):
+    """Another load was published after this one had read the warehouse."""
+
 
 def new_load_id() -> str:
     """Sortable, unique load identifier."""
@@ -70,10 +86,12 @@ class Snapshot:
     max_keys: dict = None
     reconciliation: list = None
     row_counts: dict = None
+    version: int = 0
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        paths = self.tables[table]
-        return spark.read.parquet(*paths)
+    def read(self, spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:
+        schema = schema or TABLE_SCHEMAS.get(table)
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(*self.tables[table])
 
     def has(self, table: str) -> bool:
         return table in self.tables
@@ -84,12 +102,12 @@ def _snapshot(root: str, row) -> Snapshot:
                     {k: list(v) for k, v in row["tables"].items()},
                     dict(row["max_keys"] or {}),
                     [tuple(r) for r in (row["reconciliation"] or [])],
-                    dict(row["row_counts"] or {}))
+                    dict(row["row_counts"] or {}), row["version"])
 
 
 def _read_manifest(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_dir(root))
+        return spark.read.schema(STORED_MANIFEST_SCHEMA).parquet(manifest_dir(root))
     except AnalysisException:
         return None
 
@@ -99,7 +117,7 @@ def current(spark: SparkSession, root: str) -> Snapshot | None:
     manifest = _read_manifest(spark, root)
     if manifest is None:
         return None
-    row = manifest.orderBy(F.desc("load_id")).limit(1).first()
+    row = manifest.orderBy(F.desc("version")).limit(1).first()
     if row is None:
         return None
     return _snapshot(root, row)
@@ -120,7 +138,7 @@ def history(spark: SparkSession, root: str) -> list:
     if manifest is None:
         return []
     return [(r["load_id"], r["kind"], r["tag"])
-            for r in manifest.select("load_id", "kind", "tag").orderBy("load_id").collect()]
+            for r in manifest.orderBy("version").select("load_id", "kind", "tag").collect()]
 
 
 def published_tags(spark: SparkSession, root: str, kind: str) -> DataFrame | None:
@@ -133,15 +151,22 @@ def published_tags(spark: SparkSession, root: str, kind: str) -> DataFrame | Non
 
 def publish(spark: SparkSession, root: str, load_id: str, kind: str, tag: str,
             tables: dict, max_keys: dict, reconciliation: list,
-            row_counts: dict | None = None) -> Snapshot:
-    """Make a written load visible to readers in one step."""
+            row_counts: dict | None = None, base: Snapshot | None = None) -> Snapshot:
+    """Make a written load visible to readers in one step.
+
+    ``base`` is the snapshot that the load started from.  When it is no longer
+    the latest, nothing is published and ``Superseded`` is raised.
+    """
+    version = (0 if base is None else base.version) + 1
+    pending = load_dir(root, load_id, "_entry")
     row = (load_id, kind, tag, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
            {k: list(v) for k, v in tables.items()}, dict(max_keys), dict(row_counts or {}),
            list(reconciliation))
-    spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1) \
-        .write.mode("append").parquet(manifest_dir(root))
+    spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.parquet(pending)
+    if not claim_folder(spark, pending, f"{manifest_dir(root)}/version={version}"):
+        raise Superseded(f"version {version} of {root} was published by another load")
     return Snapshot(root, load_id, kind, tag, dict(tables), dict(max_keys), list(reconciliation),
-                    dict(row_counts or {}))
+                    dict(row_counts or {}), version)
 
 
 def fork(spark: SparkSession, source: Snapshot, root: str) -> Snapshot:
@@ -165,10 +190,4 @@ def write_table(df: DataFrame, path: str) -> None:
 
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
     """An empty DataFrame with a warehouse table's schema."""
-    schemas = {
-        model.DIM_DATE_TABLE: model.DATE_SCHEMA,
-        model.LOCATION.table: model.LOCATION_SCHEMA,
-        model.FACT_TABLE: model.FACT_SCHEMA,
-        **{d.table: d.schema() for d in model.PROFILE_DIMENSIONS},
-    }
-    return spark.createDataFrame([], schemas[table])
+    return spark.createDataFrame([], TABLE_SCHEMAS[table])

@@ -10,9 +10,9 @@ the last committed one.  The checkpoint records which files and batches
 are done, so a restart neither loses nor repeats a file.  Running totals are
 the sum of the per-batch results.
 
-The watermark job is a native event-time aggregation: records are split
-with the delivered header layout, late records beyond the watermark are
-dropped by the engine, and windows are appended to a file sink.
+The watermark job is a native event-time aggregation: late records beyond
+the watermark are dropped by the engine, and every micro-batch writes the
+days whose counts changed.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from vigistar import model
 from vigistar.functions.dates import date_key, in_calendar, parse_date
 from vigistar.functions.numbers import percentage
 from vigistar.functions.text import cleanse_value
-from vigistar.operators.joins import join_bounded
 from vigistar.plans.cleanse import (cleanse_feed, delivery_path, feed_path, region_rules,
                                     rules_path, with_region)
 from vigistar.plans.delivery import ensure_main_load
@@ -36,14 +35,13 @@ from vigistar.plans.dimensions import LOCATION_MEMBER
 from vigistar.plans.load import STAGE_TABLE, load_delivery
 from vigistar.plans.warehouse import star_snapshot
 from vigistar.session import workspace
-from vigistar.sources.delivery import line_census, parse_delivery, split_fields
+from vigistar.sources.delivery import line_census, parse_delivery
 
 LANDING_GLOB = "entregas*.parquet"
 WATERMARK_DELAY = "30 days"
 # Delivery files per micro-batch of the indicator and load streams: bounds a
 # batch's size when a large backlog has landed.
 FILES_PER_TRIGGER = 1000
-MAX_MEMBER_BROADCAST = 1_000_000
 
 
 def line_stream(spark: SparkSession, landing_dir: str, glob: str = LANDING_GLOB,
@@ -90,8 +88,8 @@ class BatchOutputs:
 COMMIT_SCHEMA = "batch long, attempt string, committed_at timestamp"
 
 
-def _run(stream: DataFrame, process, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(process)
+def _run(stream: DataFrame, process, checkpoint: str, output_mode: str = "append") -> None:
+    query = (stream.writeStream.foreachBatch(process).outputMode(output_mode)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -114,12 +112,12 @@ def committed_results(spark: SparkSession, folder: str, name: str, schema: str)
 
 
 def run_indicator_stream(spark: SparkSession, landing_dir: str, out_dir: str,
-                         main_location: DataFrame, rules: DataFrame,
+                         rules: DataFrame,
                          files_per_trigger: int | None = FILES_PER_TRIGGER) -> None:
     """Process newly landed delivery files into per-batch indicator results.
 
     Writes, per micro-batch: monthly notification counts, headline counts and
-    the location members absent from ``main_location``.
+    location members with their number of records.
     """
     n_rules = rules.count()
 
@@ -143,13 +141,9 @@ def run_indicator_stream(spark: SparkSession, landing_dir: str, out_dir: str,
             F.count_if(F.col("Evolucao") == F.lit(model.RECOVERED)).cast("long").alias("recovered"))
         out.write(kpis, "kpis")
 
-        members = rows.select(F.col("Municipio").alias("municipio"), F.col("Bairro").alias("bairro"),
-                              "regional_saude")
-        known = main_location.select(*LOCATION_MEMBER)
-        fresh = join_bounded(members, known, list(LOCATION_MEMBER), "left_anti",
-                             max_rows=MAX_MEMBER_BROADCAST)
-        out.write(fresh.groupBy(*LOCATION_MEMBER).agg(F.count(F.lit(1)).alias("n_records")),
-                  "new_members")
+        members = rows.groupBy(F.col("Municipio").alias("municipio"), F.col("Bairro").alias("bairro"),
+                               "regional_saude").agg(F.count(F.lit(1)).alias("n_records"))
+        out.write(members, "members")
         out.commit(lines.sparkSession)
 
     _run(line_stream(spark, landing_dir, files_per_trigger=files_per_trigger), process,
@@ -159,9 +153,7 @@ def run_indicator_stream(spark: SparkSession, landing_dir: str, out_dir: str,
 def _indicator_dir(spark: SparkSession, tables_dir: str) -> str:
     out = workspace(spark, "stream-indicators",
                     [feed_path(tables_dir), rules_path(tables_dir), delivery_path(tables_dir)])
-    main = star_snapshot(spark, tables_dir)
-    run_indicator_stream(spark, tables_dir, out, main.read(spark, model.LOCATION.table),
-                         region_rules(spark, tables_dir))
+    run_indicator_stream(spark, tables_dir, out, region_rules(spark, tables_dir))
     return out
 
 
@@ -178,10 +170,12 @@ def running_kpis_of(spark: SparkSession, out_dir: str) -> DataFrame:
     return totals.withColumn("fatality_pct", percentage(F.col("deaths"), F.col("confirmed")))
 
 
-def new_location_members_of(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = committed_results(spark, out_dir, "new_members",
+def new_location_members_of(spark: SparkSession, out_dir: str, main_location: DataFrame) -> DataFrame:
+    """Streamed location members that ``main_location`` lacks."""
+    parts = committed_results(spark, out_dir, "members",
                         "municipio string, bairro string, regional_saude string, n_records bigint")
-    return parts.groupBy(*LOCATION_MEMBER).agg(F.sum("n_records").cast("long").alias("n_records"))
+    members = parts.groupBy(*LOCATION_MEMBER).agg(F.sum("n_records").cast("long").alias("n_records"))
+    return members.join(main_location.select(*LOCATION_MEMBER), list(LOCATION_MEMBER), "left_anti")
 
 
 def stream_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +190,8 @@ def stream_running_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_new_location_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Location members of the streamed delivery that the main warehouse lacks."""
-    return new_location_members_of(spark, _indicator_dir(spark, tables_dir))
+    main = star_snapshot(spark, tables_dir)
+    return new_location_members_of(spark, _indicator_dir(spark, tables_dir), main.read(spark, model.LOCATION.table))
 
 
 # ----------------------------------------------------------------------------
@@ -259,31 +254,30 @@ def daily_counts_with_watermark(spark: SparkSession, landing_dir: str, out_dir:
                                 files_per_trigger: int | None = None) -> DataFrame:
     """Daily notification counts; records later than the watermark are dropped.
 
-    Records are split with the delivered header layout (field positions of
-    the feed columns); header lines and lines with another field count are
-    skipped.  Each day's count is appended once the watermark passes the day.
-    The engine drops a record whose event time is behind the watermark of
-    the previous micro-batch.
+    Dates outside the calendar are left out before they can move the
+    watermark, so a mistyped year closes no day.  Every day is returned with
+    its latest count, days that are still open included.  The engine drops a
+    record whose event time is behind the watermark of the previous
+    micro-batch.
     """
     lines = line_stream(spark, landing_dir, files_per_trigger=files_per_trigger)
-    fields = split_fields(F.regexp_replace(F.decode("conteudo", "ISO-8859-1"), "\r\\z", ""))
-    pos = model.FEED_COLUMNS.index("DataNotificacao") + 1
-    records = lines.select("linha", fields.alias("f")).filter(
-        (F.col("linha") > 1) & (F.size("f") == len(model.FEED_COLUMNS)))
+    records, _ = parse_delivery(lines, headers=landed_headers(spark, landing_dir))
     # Cleanse in its own projection so each pattern of the date parser reads
     # a column, not a copy of the cleansing expression.
-    text = records.select(cleanse_value(F.regexp_replace(F.element_at("f", pos), '^"|"$', ""))
-                          .alias("v"))
-    events = text.select(parse_date(F.col("v")).alias("day")).filter(F.col("day").isNotNull()) \
-        .select(F.to_timestamp("day").alias("event_time"))
-    counts = (events.withWatermark("event_time", delay)
+    text = records.select(cleanse_value(F.col("DataNotificacao")).alias("v"))
+    days = text.select(parse_date(F.col("v")).alias("day")).filter(in_calendar(date_key(F.col("day"))))
+    counts = (days.select(F.to_timestamp("day").alias("event_time")).withWatermark("event_time", delay)
               .groupBy(F.window("event_time", "1 day")).agg(F.count(F.lit(1)).alias("n"))
               .select(F.to_date(F.col("window.start")).alias("day"), "n"))
-    query = (counts.writeStream.outputMode("append").format("parquet")
-             .option("path", f"{out_dir}/daily").option("checkpointLocation", f"{out_dir}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/daily")
+
+    def process(changed: DataFrame, batch_id: int) -> None:
+        out = BatchOutputs(out_dir, batch_id)
+        out.write(changed, "daily")
+        out.commit(changed.sparkSession)
+
+    _run(counts, process, f"{out_dir}/_checkpoint", output_mode="update")
+    # A day's count only grows, so its largest one is the latest.
+    return committed_results(spark, out_dir, "daily", "day date, n bigint").groupBy("day").agg(F.max("n").alias("n"))
 
 
 def stream_daily_counts_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
