@@ -22,10 +22,11 @@ from pyspark.sql import types as T
 from vigistar import model
 from vigistar.operators.ids import assign_positional_ids
 from vigistar.operators.members import append_profile_members
-from vigistar.plans.cleanse import with_region
+from vigistar.plans.cleanse import cleanse_feed, with_region
 from vigistar.plans.dimensions import build_dim_date, build_dim_location
 from vigistar.plans.fact import build_fact
 from vigistar.sources import store
+from vigistar.sources.feed import read_feed_csv
 
 RECONCILIATION_SCHEMA = T.StructType([
     T.StructField("metric", T.StringType()),
@@ -274,6 +275,11 @@ def load_warehouse(spark: SparkSession, root: str, cleansed: DataFrame, rules: D
         on_step=on_step, expected_rows=expected_rows))
 
 
+def load_csv_feed(spark: SparkSession, root: str, path: str, rules: DataFrame) -> LoadResult:
+    """Full load of a feed delivered as ';'-separated Latin-1 text with a header."""
+    return load_warehouse(spark, root, cleanse_feed(read_feed_csv(spark, path)), rules)
+
+
 def load_delivery(spark: SparkSession, root: str, records: DataFrame, rules: DataFrame,
                   tag: str, on_step: Callable[[str], None] | None = None) -> LoadResult:
     """Append a cleansed delivery, ids continuing in (file, line) order.

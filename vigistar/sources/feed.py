@@ -62,11 +62,12 @@ def read_feed_csv(spark: SparkSession, path: str,
 
     Every column is text and bound by header name.  Row numbers follow the
     file order: each split is identified by (file, block start), and rows
-    within a split keep their scan order.
+    within a split keep their scan order.  Quoted fields may hold line breaks,
+    so a file is read by one task; deliver large feeds as several files.
     """
     raw = (spark.read.option("header", True).option("sep", sep)
            .option("encoding", encoding).option("quote", '"').option("escape", '"')
-           .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
+           .option("inferSchema", False).option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False).option("nullValue", None)
            .csv(path))
     require_columns(raw, columns)
