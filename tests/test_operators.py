@@ -138,6 +138,29 @@ def test_broadcast_only_below_the_bound(spark):
     assert small.count() == large.count() == 50
 
 
+def test_wide_rows_are_not_broadcast(spark):
+    from vigistar.operators.joins import join_bounded
+
+    left = spark.range(1000).withColumnRenamed("id", "k")
+    wide = spark.range(50).select(F.col("id").alias("k"), F.repeat(F.lit("x"), 10_000).alias("text"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [join_bounded(left, wide, ["k"], known_rows=rows, max_bytes=size)._jdf.queryExecution()
+                 .executedPlan().toString() for rows, size in ((None, 100_000), (None, 1_000_000), (50, 1_000))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [False, True, False]
+
+
+def test_neighbourhoods_are_counted_right_in_every_small_town(spark):
+    from vigistar.plans.analytics import approx_distinct_neighbourhoods_of
+
+    towns = spark.range(60_000).select(F.concat(F.lit("T"), F.col("id") % 2000).alias("Municipio"),
+                                       F.concat(F.lit("B"), F.floor(F.col("id") / 2000) % 15).alias("Bairro"))
+    assert {tuple(r)[1:] for r in approx_distinct_neighbourhoods_of(towns).collect()} == {(30, 15.0)}
+
+
 def test_hot_member_is_collapsed_before_the_shuffle(spark):
     from vigistar.operators.members import distinct_members
 

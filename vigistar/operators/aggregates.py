@@ -81,8 +81,11 @@ def share_of_total(counts: DataFrame, count: str = "n", pct: str = "pct") -> Dat
     return counts.withColumn(pct, percentage(F.col(count), F.sum(count).over(Window.partitionBy())))
 
 
-def top_groups(df: DataFrame, key: str, k: int, exclude: str | None = None) -> DataFrame:
-    """The k most frequent key values, ties broken by the value."""
-    src = df if exclude is None else df.filter(F.col(key) != F.lit(exclude))
-    return (src.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .orderBy(F.desc("_n"), F.asc(key)).limit(k).select(key))
+def top_groups(counts: DataFrame, key: str, k: int, count: str = "n") -> DataFrame:
+    """The rows of a counted table that belong to its k largest keys, ties broken by the key.
+
+    Ranking the counts instead of the rows behind them saves a second scan.
+    """
+    rest = [c for c in counts.columns if c != key]
+    groups = counts.groupBy(key).agg(F.sum(count).alias("_total"), F.collect_list(F.struct(*rest)).alias("_rows"))
+    return groups.orderBy(F.desc("_total"), F.asc(key)).limit(k).select(key, F.inline("_rows"))

@@ -22,8 +22,6 @@ from vigistar.plans.warehouse import star_snapshot
 
 # Accuracy of approximate percentiles: rank error at most 1/accuracy of n.
 PERCENTILE_ACCURACY = 10_000
-# Relative standard deviation of approximate distinct counts.
-DISTINCT_RSD = 0.01
 LATE_DAYS = 30
 TOP_NEIGHBOURHOODS = 3
 
@@ -53,7 +51,7 @@ def municipality_scorecard_of(src: StarSource) -> DataFrame:
 def monthly_by_region_of(src: StarSource) -> DataFrame:
     """Notifications, confirmed cases and COVID deaths per region and month."""
     rows = src.frame(["regional_saude", "month"], fact_columns=["qtd_confirmados", "qtd_obitos"])
-    return rows.groupBy("regional_saude", "month").agg(
+    return rows.filter(F.col("month").isNotNull()).groupBy("regional_saude", "month").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("qtd_confirmados").cast("long").alias("confirmed"),
         F.sum("qtd_obitos").cast("long").alias("deaths"),
@@ -131,7 +129,7 @@ def symptom_prevalence_confirmed_of(src: StarSource) -> DataFrame:
 def test_positivity_monthly_of(src: StarSource) -> DataFrame:
     """RT-PCR positivity per notification month."""
     rows = src.frame(["resultado_rt_pcr", "month"]).filter(
-        F.col("resultado_rt_pcr").isin("POSITIVO", "NEGATIVO"))
+        F.col("month").isNotNull() & F.col("resultado_rt_pcr").isin("POSITIVO", "NEGATIVO"))
     agg = rows.groupBy("month").agg(
         F.count(F.lit(1)).alias("tested"),
         F.count_if(F.col("resultado_rt_pcr") == F.lit("POSITIVO")).cast("long").alias("positive"))
@@ -262,10 +260,15 @@ def cleansed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_neighbourhoods_of(cleansed: DataFrame) -> DataFrame:
-    """Rows and an approximate count of distinct neighbourhoods per municipality."""
-    return cleansed.groupBy(F.col("Municipio").alias("municipio")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("Bairro", DISTINCT_RSD).cast("double").alias("n_bairros_est"))
+    """Rows and distinct neighbourhoods per municipality.
+
+    Every (municipality, neighbourhood) pair is counted before the shuffle, so
+    the exact number costs little more than a sketch, whose error can
+    exceed any bound in one of many small municipalities.
+    """
+    pairs = cleansed.groupBy(F.col("Municipio").alias("municipio"), "Bairro").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("municipio").agg(
+        F.sum("n").alias("n_rows"), F.count(F.lit(1)).cast("double").alias("n_bairros_est"))
 
 
 def _lag_rows(cleansed: DataFrame) -> DataFrame:

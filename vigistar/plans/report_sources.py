@@ -130,6 +130,7 @@ class StarSource:
 
     def frame(self, columns: Sequence[str], municipality: str | None = None,
               fact_columns: Sequence[str] = ()) -> DataFrame:
+        """The named columns; ``month`` is null for dates that are missing or outside the calendar."""
         m = normalize_filter(municipality)
         wanted = list(columns)
         needs: dict[model.DimensionSpec, list[str]] = {}
@@ -143,7 +144,7 @@ class StarSource:
         df = self.fact()
         if "month" in wanted:
             df = join_date_role(df, self.calendar(), "fk_tempo_notificacao", "month",
-                                known_rows=self._size(model.DIM_DATE_TABLE))
+                                known_rows=self._size(model.DIM_DATE_TABLE), how="left")
         for spec, cols in needs.items():
             dim = self._dimension(spec, cols)
             if spec is model.LOCATION and m is not None:

@@ -8,13 +8,13 @@ jobs apply the filter used to compare both paths.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigistar.functions.numbers import band_order, percentage
+from vigistar.functions.text import cleanse_value
 from vigistar.operators.aggregates import (conditional_counts, crosstab_long, exclude_unknown,
                                            filter_cohort, group_rate, share_of_total, top_groups)
-from vigistar.operators.joins import join_bounded
 from vigistar.plans.cleanse import feed_path
 from vigistar.plans.report_sources import MISSING_FIELDS, RawSource, StarSource, normalize_filter
 from vigistar.plans.warehouse import star_snapshot
@@ -101,11 +101,8 @@ def top_municipality_outcomes(src, municipality: str | None = None,
     Ranking counts all rows; ties are broken by name.
     """
     rows = src.frame(["municipio", "evolucao"], municipality)
-    known = exclude_unknown(rows, "municipio", src.sentinel)
-    if normalize_filter(municipality) is None:
-        top = top_groups(known, "municipio", k)
-        known = join_bounded(known, top, ["municipio"], "left_semi", max_rows=k, known_rows=k)
-    return crosstab_long(known, "municipio", "evolucao")
+    counts = crosstab_long(exclude_unknown(rows, "municipio", src.sentinel), "municipio", "evolucao")
+    return top_groups(counts, "municipio", k) if normalize_filter(municipality) is None else counts
 
 
 def race_by_sex(src, municipality: str | None = None) -> DataFrame:
@@ -284,50 +281,117 @@ def health_worker_share_star(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------
 # The whole page as one long table, and the comparison of both paths
 
-PAGE_SCHEMA = "report string, row_label string, column_label string, value double"
-
-
-def _cells(df: DataFrame, report: str, row: str | None, column: str | None, value: str) -> DataFrame:
-    return df.select(
-        F.lit(report).alias("report"),
-        (F.col(row) if row else F.lit("")).cast("string").alias("row_label"),
-        (F.col(column) if column else F.lit("")).cast("string").alias("column_label"),
-        F.col(value).cast("double").alias("value"))
+#: Ways in which the page breaks its rows down, each with its columns.
+BREAKDOWNS = {
+    "all": [],
+    "month": ["month"],
+    "age": ["faixa_etaria"],
+    "place": ["municipio", "evolucao"],
+    "race": ["raca_cor", "sexo"],
+    "test": ["tipo_teste_rapido", "resultado_teste_rapido"],
+    "worker": ["profissional_saude"],
+}
+#: Cells that follow from others, or that only the raw page has.
+DERIVED_CELLS = ("fatality_pct", "n_columns", "pct", "male_signed")
+
+
+def _breakdown_ids() -> dict[str, int]:
+    """The grouping id of each breakdown: a bit for every column that it adds up over."""
+    keys = [k for columns in BREAKDOWNS.values() for k in columns]
+    return {name: sum(1 << i for i, k in enumerate(reversed(keys)) if k not in columns)
+            for name, columns in BREAKDOWNS.items()}
+
+
+def _page_counts(src, municipality: str | None) -> DataFrame:
+    """All counts of the page for every breakdown (column ``part``), from one scan."""
+    missing = [f"missing:{f}" for f, _ in MISSING_FIELDS]
+    diseases = [w for _, w in src.comorbidity_labels]
+    keys = [k for columns in BREAKDOWNS.values() for k in columns]
+    rows = src.frame(["is_confirmed", "is_covid_death", "is_recovered", "ficou_internado", *missing, *diseases, *keys],
+                     municipality)
+    sex = F.col("sexo")
+    stay = F.col("ficou_internado")
+    counters = {
+        "confirmed": F.col("is_confirmed"), "deaths": F.col("is_covid_death"), "recovered": F.col("is_recovered"),
+        **{f: F.col(f"missing:{f}") for f, _ in MISSING_FIELDS},
+        "Evolucao": F.col("evolucao") == F.lit(src.sentinel),
+        **{f"has_{w}": src.is_yes(F.col(w)) for w in diseases},
+        "deaths_by_sex": F.col("is_covid_death") & F.upper(sex).isin("M", "F"),
+        "male": F.col("is_covid_death") & (sex == F.lit("M")),
+        "female": F.col("is_covid_death") & (sex == F.lit("F")),
+        "stay_known": stay != F.lit(src.sentinel),
+        "hospitalized": (stay != F.lit(src.sentinel)) & src.is_yes(stay),
+    }
+    ids = _breakdown_ids()
+    counts = rows.groupingSets([[F.col(k) for k in columns] for columns in BREAKDOWNS.values()], *keys).agg(
+        F.grouping_id().alias("part"), F.count(F.lit(1)).alias("n"),
+        *[F.count_if(hit).alias(f"n_{name}") for name, hit in counters.items()])
+    # Grouping sets of no rows give no totals, yet the page always shows them.
+    totals = counts.sparkSession.range(1).select(F.lit(ids["all"]).cast("long").alias("part"))
+    numbers = ["n", *[f"n_{name}" for name in counters]]
+    return counts.join(totals, "part", "full_outer").na.fill(0, numbers)
+
+
+def _page_cells(src, top: Column | None) -> list[Column]:
+    """Every cell that a row of the page's counts may fill; its value is null where it does not."""
+    ids = _breakdown_ids()
+
+    def cell(report: str, part: str, value: Column, row: Column | str = "", column: Column | str = "",
+             only: Column | None = None) -> Column:
+        here = F.col("part") == F.lit(ids[part])
+        label = [(x if isinstance(x, Column) else F.lit(x)).cast("string") for x in (row, column)]
+        return F.struct(F.lit(report).alias("report"), label[0].alias("row_label"), label[1].alias("column_label"),
+                        F.when(here if only is None else here & only, value.cast("double")).alias("value"))
+
+    n, age = F.col("n"), F.col("faixa_etaria")
+    died, stayed = F.col("n_deaths_by_sex") > 0, F.col("n_stay_known") > 0
+    place = F.col("municipio") != F.lit(src.sentinel)
+    share = percentage(n, F.sum("n").over(Window.partitionBy("part")))
+    cells = [
+        cell("kpi_summary", "all", n, "total"),
+        *[cell("kpi_summary", "all", F.col(f"n_{c}"), c) for c in ("confirmed", "deaths", "recovered")],
+        cell("kpi_summary", "all", percentage(F.col("n_deaths"), F.col("n_confirmed")), "fatality_pct"),
+        cell("dataset_shape", "all", n),
+        *[cell("missing_value_profile", "all", F.col(f"n_{f}"), f)
+          for f in (*[f for f, _ in MISSING_FIELDS], "Evolucao")],
+        cell("monthly_notifications", "month", n, F.col("month"), only=F.col("month").isNotNull()),
+        cell("death_pyramid", "age", F.col("n_male"), age, "male", died),
+        cell("death_pyramid", "age", F.col("n_female"), age, "female", died),
+        cell("death_pyramid", "age", -F.col("n_male"), age, "male_signed", died),
+        *[cell("comorbidity_prevalence", "all", F.col(f"n_has_{w}"), w) for _, w in src.comorbidity_labels],
+        cell("top_municipality_outcomes", "place", n, F.col("municipio"), F.col("evolucao"),
+             place if top is None else place & top),
+        cell("race_by_sex", "race", n, F.col("raca_cor"), F.col("sexo")),
+        cell("rapid_test_results", "test", n, F.col("tipo_teste_rapido"), F.col("resultado_teste_rapido"),
+             F.col("tipo_teste_rapido") != F.lit(src.sentinel)),
+        cell("hospitalization_rate", "age", F.col("n_hospitalized"), age, "hospitalized", stayed),
+        cell("hospitalization_rate", "age", F.col("n_stay_known"), age, "total", stayed),
+        cell("hospitalization_rate", "age", percentage(F.col("n_hospitalized"), F.col("n_stay_known")), age, "pct",
+             stayed),
+        cell("health_worker_share", "worker", n, F.col("profissional_saude")),
+        cell("health_worker_share", "worker", share, F.col("profissional_saude"), "pct"),
+    ]
+    if src.kind == "raw":
+        cells.append(cell("dataset_shape", "all", F.lit(src.n_columns()), "n_columns"))
+    return cells
 
 
 def report_page(src, municipality: str | None = None) -> DataFrame:
-    """Headline indicators and reports 1-10 as (report, row_label, column_label, value)."""
-    kpi = kpi_summary(src, municipality)
-    metrics = ("total", "confirmed", "deaths", "recovered", "fatality_pct")
-    kpi_long = kpi.select(*[F.col(m).cast("double") for m in metrics]).unpivot(
-        [], list(metrics), "metric", "v")
-    labels = dict(src.comorbidity_labels)
-    comorb = comorbidity_prevalence(src, municipality).replace(labels, subset=["comorbidity"])
-    hosp = hospitalization_rate(src, municipality)
-    pyramid = death_pyramid(src, municipality)
-    parts = [
-        _cells(kpi_long, "kpi_summary", "metric", None, "v"),
-        _cells(dataset_shape_rows(src, municipality), "dataset_shape", None, None, "n_rows"),
-        _cells(missing_value_profile(src, municipality), "missing_value_profile", "field", None,
-               "n_missing"),
-        _cells(monthly_notifications(src, municipality), "monthly_notifications", "month", None, "n"),
-        _cells(pyramid.withColumn("_c", F.lit("male")), "death_pyramid", "age_band", "_c", "male"),
-        _cells(pyramid.withColumn("_c", F.lit("female")), "death_pyramid", "age_band", "_c", "female"),
-        _cells(comorb, "comorbidity_prevalence", "comorbidity", None, "n"),
-        _cells(top_municipality_outcomes(src, municipality), "top_municipality_outcomes",
-               "municipio", "evolucao", "n"),
-        _cells(race_by_sex(src, municipality), "race_by_sex", "raca_cor", "sexo", "n"),
-        _cells(rapid_test_results(src, municipality), "rapid_test_results", "tipo_teste_rapido",
-               "resultado_teste_rapido", "n"),
-        _cells(hosp.withColumn("_c", F.lit("hospitalized")), "hospitalization_rate", "age_band", "_c",
-               "hospitalized"),
-        _cells(hosp.withColumn("_c", F.lit("total")), "hospitalization_rate", "age_band", "_c", "total"),
-        _cells(health_worker_share(src, municipality), "health_worker_share", "answer", None, "n"),
-    ]
-    page = parts[0]
-    for p in parts[1:]:
-        page = page.unionByName(p)
-    return page
+    """Headline indicators and reports 1-10 as (report, row_label, column_label, value).
+
+    The source is scanned once: rows are counted by all breakdowns at a time,
+    and everything else works on these counts.
+    """
+    counts = _page_counts(src, municipality)
+    top = None
+    if normalize_filter(municipality) is None:
+        by_size = Window.partitionBy("part").orderBy(
+            F.col("municipio") == F.lit(src.sentinel), F.desc("_place_n"), "municipio")
+        counts = counts.withColumn("_place_n", F.sum("n").over(Window.partitionBy("part", "municipio"))) \
+            .withColumn("_place", F.dense_rank().over(by_size))
+        top = F.col("_place") <= TOP_MUNICIPALITIES
+    return counts.select(F.array(*_page_cells(src, top)).alias("cells")) \
+        .select(F.inline("cells")).filter(F.col("value").isNotNull())
 
 
 def compare_pages(raw_page: DataFrame, star_page: DataFrame) -> DataFrame:
@@ -335,17 +399,16 @@ def compare_pages(raw_page: DataFrame, star_page: DataFrame) -> DataFrame:
 
     Raw labels are cleansed like warehouse values so that, for example,
     'Cura' and ' CURA' on the raw path meet 'CURA' on the star; their counts
-    are added.  Derived percentages are left out: their counts are compared.
+    are added.  Derived cells are left out: the counts behind them are compared.
     """
-    from vigistar.functions.text import cleanse_value
+    counted = ~F.col("row_label").isin(*DERIVED_CELLS) & ~F.col("column_label").isin(*DERIVED_CELLS)
 
-    counts = raw_page.filter(F.col("row_label") != F.lit("fatality_pct"))
     def label(c: str):
         return F.when(F.col(c) == F.lit(""), F.lit("")).otherwise(cleanse_value(F.col(c))).alias(c)
 
-    raw_cells = counts.groupBy("report", label("row_label"), label("column_label")).agg(
+    raw_cells = raw_page.filter(counted).groupBy("report", label("row_label"), label("column_label")).agg(
         F.sum("value").alias("raw_value"))
-    star_cells = star_page.filter(F.col("row_label") != F.lit("fatality_pct")).select(
+    star_cells = star_page.filter(counted).select(
         "report", "row_label", "column_label", F.col("value").alias("star_value"))
     joined = raw_cells.join(star_cells, ["report", "row_label", "column_label"], "full_outer")
     diff = joined.filter(~F.col("raw_value").eqNullSafe(F.col("star_value")))
