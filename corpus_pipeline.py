@@ -19,11 +19,9 @@ from vigistar.llm.toxicity import score_toxicity
 MAX_TOXICITY = 0.5
 
 
-def _with_texts(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The documents that ``texts`` has, with its texts and their lengths."""
-    rest = docs.drop("text", "n_chars").hint("shuffle_hash")
-    return (texts.select("doc_id", "text").join(rest, "doc_id")
-            .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
+def _measured(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Changed texts with their new lengths, and the columns that the documents had."""
+    return texts.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,25 +32,34 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, each repeated line only in the first document that has it."""
-    return _with_texts(docs, dedup_lines(docs))
+    return _measured(dedup_lines(docs), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest doc_id."""
+    """One document of each group of near copies, that with the smallest doc_id.
+
+    Rows that share this doc_id all stay, and so do rows without doc_id.
+    """
     groups = group_near_copies(docs, SHINGLE_WORDS, MAX_BITS)
-    kept = groups.filter("doc_id = component_id").select("doc_id").hint("shuffle_hash")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    copies = (groups.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("first"))
+              .filter("not first").select("doc_id"))
+    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages of benchmark items; what is mostly such passages goes as a whole."""
-    return _with_texts(docs, decontaminate(docs, read_table(spark, tables_dir, "benchmark")))
+    return _measured(decontaminate(docs, read_table(spark, tables_dir, "benchmark")), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents of the mix, with the number of copies to train on."""
-    taken = mix(docs).filter("copies > 0").select("doc_id", "copies").hint("shuffle_hash")
-    return docs.drop("copies").join(taken, "doc_id")
+    """Documents of the mix, with the number of copies to train on.
+
+    Rows that share a doc_id, or have none, are taken equally often: as often as the one taken most.
+    """
+    taken = mix(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
+    docs = docs.drop("copies")
+    return (docs.join(taken.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(taken["doc_id"]))
+            .select(*[docs[c] for c in docs.columns], "copies"))
 
 
 STAGES = [

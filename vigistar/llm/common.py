@@ -22,5 +22,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def neutral_names(docs: DataFrame) -> DataFrame:
+    """The documents with every column but doc_id and text under a name that operators don't use themselves."""
+    return docs.toDF(*[c if c in ("doc_id", "text") else f"_column_{i}" for i, c in enumerate(docs.columns)])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

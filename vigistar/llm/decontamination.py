@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigistar.llm.common import read_table, stored
+from vigistar.llm.common import neutral_names, read_table, stored
 
 N_WORDS = 10
 #: Documents of which more than this share is hit are dropped as a whole.
@@ -155,21 +155,23 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, list[bytes]]]]:
     yield block
 
 
-_HITS = "doc_id long, text string, n_words long, spans array<int>, items array<string>"
+#: What a search adds to the documents.
+HITS = {"n_words": "long", "spans": "array<int>", "items": "array<string>"}
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, n: int = N_WORDS) -> DataFrame:
-    """doc_id, text, n_words, spans (start and end word of each hit, flat) and items that occur.
+    """The documents with n_words, spans (start and end word of each hit, flat) and the items that occur.
 
+    The three replace columns of these names.
     Null texts have no words.  Items without words, or without item_id, match nothing.
     Repeated rows on either side change nothing but the number of rows returned.
     """
     spark = docs.sparkSession
-    found = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"),
-                        F.array().cast("array<int>").alias("spans"), F.array().cast("array<string>").alias("items"))
+    none = {"n_words": F.lit(0), "spans": F.array(), "items": F.array()}
+    found = docs.drop(*HITS).select("*", *[none[c].cast(kind).alias(c) for c, kind in HITS.items()])
     for number, block in enumerate(_blocks(benchmark)):
         automaton = spark.sparkContext.broadcast(cloudpickle.dumps(ItemAutomaton(block, n)))
-        found = (stored(found, "item-hits") if number else found).mapInArrow(_matcher(automaton), _HITS)
+        found = (stored(found, "item-hits") if number else found).mapInArrow(_matcher(automaton), found.schema)
     return found
 
 
@@ -186,9 +188,8 @@ def _matcher(automaton):
                 spans.append([x for s in _union(hit, old) for x in s] if old else [x for s in hit for x in s])
                 items.append(sorted({*names, *(known.ids[k] for k in found)}))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text"], pa.array(counts, pa.int64()),
-                 pa.array(spans, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))],
-                ["doc_id", "text", "n_words", "spans", "items"])
+                [*batch.columns[:-len(HITS)], pa.array(counts, pa.int64()),
+                 pa.array(spans, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))], batch.schema.names)
     return match
 
 
@@ -203,7 +204,7 @@ def _union(hit: list[tuple[int, int]], old: list[int]) -> list[tuple[int, int]]:
 
 
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the hit word ranges out of the texts."""
+    """Cut the hit word ranges out of the texts, and leave out what the search added."""
     for batch in batches:
         texts = []
         for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
@@ -216,7 +217,9 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     at = ends[last - 1][1]
                 text = b"".join([*kept, raw[at:]]).decode()
             texts.append(text)
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
+        names = batch.schema.names[:-len(HITS)]
+        yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch[c] for c in names],
+                                         names)
 
 
 def hit_words(spans: str = "spans"):
@@ -227,19 +230,21 @@ def hit_words(spans: str = "spans"):
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, n: int = N_WORDS,
                   max_coverage: float = MAX_COVERAGE) -> DataFrame:
-    """doc_id and text of documents without benchmark passages.
+    """The documents, with all their columns, without benchmark passages.
 
     Passages are cut out.  A document of which more than ``max_coverage`` of the
     words are hit goes as a whole.  Documents without a hit keep their text as it is.
     """
-    hits = find_items(docs, benchmark, n)
+    own = neutral_names(docs)
+    hits = find_items(own, benchmark, n)
     return (hits.filter(hit_words() <= F.col("n_words") * F.lit(float(max_coverage)))
-            .mapInArrow(_without_spans, "doc_id long, text string"))
+            .mapInArrow(_without_spans, own.schema).toDF(*docs.columns))
 
 
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents hold passages of which benchmark items, over whole texts."""
-    hits = find_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    hits = find_items(docs, read_table(spark, tables_dir, "benchmark"))
     n_hit = hit_words()
     return hits.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),

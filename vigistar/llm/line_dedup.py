@@ -25,8 +25,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from vigistar.llm.common import read_table, shuffle_partitions, stored
+from vigistar.llm.common import neutral_names, read_table, shuffle_partitions, stored
 
 #: White space that a line key has at neither end.
 BLANKS = " \t\n\v\f\r"
@@ -247,7 +248,9 @@ class LineIndex:
 
 
 def drop_lines(docs: DataFrame, lost: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """doc_id, text without the lost lines, n_lines and n_dropped."""
+    """All columns of the documents, texts without the lost lines, n_lines and n_dropped."""
+    own = neutral_names(docs)
+    names = [*own.columns, "n_lines", "n_dropped"]
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -264,30 +267,32 @@ def drop_lines(docs: DataFrame, lost: DataFrame, min_chars: int = MIN_CHARS) ->
                     n_lines.append((text or "").count("\n") + 1)
                     n_dropped.append(0)
                     texts.append(text or "")
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(texts, pa.string()), pa.array(n_lines, pa.int64()),
-                 pa.array(n_dropped, pa.int64())], ["doc_id", "text", "n_lines", "n_dropped"])
+            new = {"text": pa.array(texts, pa.string()), "n_lines": pa.array(n_lines, pa.int64()),
+                   "n_dropped": pa.array(n_dropped, pa.int64())}
+            yield pa.RecordBatch.from_arrays([new[c] if c in new else batch[c] for c in names], names)
 
     key = F.unhex(F.concat(*[F.lpad(F.hex(c), 16, "0") for c in ("high", "low")]))
     per_doc = lost.groupBy("doc_id").agg(F.collect_list(key).alias("lost"))
-    return (docs.select("doc_id", "text").join(per_doc.hint("shuffle_hash"), "doc_id", "left")
-            .mapInArrow(rebuild, "doc_id long, text string, n_lines long, n_dropped long"))
+    counts = [StructField("n_lines", LongType()), StructField("n_dropped", LongType())]
+    return (own.join(per_doc.hint("shuffle_hash"), "doc_id", "left")
+            .mapInArrow(rebuild, StructType([*own.schema, *counts]))
+            .toDF(*docs.columns, "n_lines", "n_dropped"))
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Keep each repeated line only in the smallest doc_id that holds it.
 
-    Returns doc_id, text, n_lines (before) and n_dropped.  Null and empty texts
-    are one empty line.  All lines of a key count, also several in one document:
+    Returns all columns of the documents with n_lines (before) and n_dropped, which replace
+    columns of these names.  Null and empty texts are one empty line.  All lines of a key count, also several in one document:
     the keeper retains them all.  Rows without doc_id lose nothing and take nothing
     from others; rows that share a doc_id are parts of one document.
     """
     shards = max(shuffle_partitions(docs.sparkSession), docs.count() // DOCS_PER_SHARD + 1)
     index = LineIndex.empty(docs.sparkSession, shards, min_chars).insert(docs)
-    return drop_lines(docs, index.lost_lines(), min_chars)
+    return drop_lines(docs.drop("n_lines", "n_dropped"), index.lost_lines(), min_chars)
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line deduplication of all documents: line counts and a digest of what is kept."""
-    return (dedup_lines(read_table(spark, tables_dir, "documents"))
+    return (dedup_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
             .select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")))
