@@ -408,8 +408,10 @@ def compare_pages(raw_page: DataFrame, star_page: DataFrame) -> DataFrame:
 
     raw_cells = raw_page.filter(counted).groupBy("report", label("row_label"), label("column_label")).agg(
         F.sum("value").alias("raw_value"))
+    # Stored values are cleansed already; upper case brings the page's own labels, such as 'total', in line.
     star_cells = star_page.filter(counted).select(
-        "report", "row_label", "column_label", F.col("value").alias("star_value"))
+        "report", F.upper("row_label").alias("row_label"), F.upper("column_label").alias("column_label"),
+        F.col("value").alias("star_value"))
     joined = raw_cells.join(star_cells, ["report", "row_label", "column_label"], "full_outer")
     diff = joined.filter(~F.col("raw_value").eqNullSafe(F.col("star_value")))
     return diff.select(
