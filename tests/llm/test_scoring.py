@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vigistar.llm.decontamination import decontaminate, find_items
 from vigistar.llm.language_model import score_texts
-from vigistar.llm.licenses import find_licenses
+from vigistar.llm.licenses import find_licenses, notice_templates
 from vigistar.llm.mixing import mix
 from vigistar.llm.toxicity import ToxicityModel, score_toxicity
 
@@ -59,6 +59,26 @@ def test_licences_come_from_the_nearest_directory(spark):
     assert found["a/d/z.py"] == ("CC-BY-NC-4.0", "a/d/z.py") and found["top.py"] == found[None] == (None, None)
 
 
+def test_licences_are_known_by_headers_texts_and_tags(spark):
+    texts = dict(notice_templates()[-40:])
+    gpl = ("/*\n * Tool is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General "
+           "Public License as published by\n * the Free Software Foundation; either version 2 of the License, or\n"
+           " * (at your option) any later version.\n */\nint main() {}")
+    expected = {"tag.c": ("// SPDX-License-Identifier: MIT\ncode", "MIT"),
+                "both.c": ("/* SPDX-License-Identifier: GPL-2.0-only OR MIT */", "GPL-2.0-only OR MIT"),
+                "gpl.c": (gpl, "GPL-2.0"), "gpl3.c": (gpl.replace("version 2", "version 3"), "GPL-3.0"),
+                "wrapped.c": ("# Released under the\n# MIT License. More words about something else", "MIT"),
+                "any.c": ("Released under the GNU General Public License.", "GPL-1.0-or-later"),
+                "none.c": ("permission to enter is distributed", None), "sub/x.c": ("code", "GPL-1.0"),
+                "sub/COPYING": (texts["GPL-1.0"], "GPL-1.0")}
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "LGPL-2.1", "AGPL-3.0", "CC0-1.0", "Apache-2.0", "ISC"):
+        commented = "".join(f"# {line}\n" for line in texts[name].split("\n"))
+        expected[f"{name}.py"] = (f"# Copyright (c) Somebody\n{commented}import os\n" + "x = 1\n" * 50, name)
+        expected[f"{name}/LICENSE"] = (f"Copyright (c) Somebody\n{texts[name]}", name)
+    rows = find_licenses(spark.createDataFrame([(p, t) for p, (t, _) in expected.items()], "path string, text string"))
+    assert {r.path: r.license for r in rows.collect()} == {p: name for p, (_, name) in expected.items()}
+
+
 def test_mix_meets_targets(spark):
     docs = spark.createDataFrame([(i, "w " * (i % 17), ["a", "b", None][i % 3]) for i in range(900)],
                                  "doc_id long, text string, source string")
