@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vigistar.llm import simhash
 from vigistar.llm.byte_passages import RunLengthIndex, remove_repeated_bytes
 from vigistar.llm.exact_dedup import mark_copies
-from vigistar.llm.line_dedup import CuckooFilter, LineIndex, dedup_lines
+from vigistar.llm.line_dedup import CuckooFilter, LineIndex, dedup_lines, line_keys
 from vigistar.llm.word_passages import remove_repeated_words
 
 
@@ -40,6 +40,31 @@ def test_deleting_the_keeper_of_a_line_gives_it_back(spark, docs):
     assert {r.doc_id for r in index.lost_lines().collect()} == {6}
 
 
+def _alike_in_small_filters_only():
+    """Two lines that a filter of few keys takes for each other, and a filter of 101 keys doesn't."""
+    seen = {}
+    for line in (f"made-up line {n}" for n in range(100_000)):
+        high, low = np.frombuffer(line_keys(line)[1][0], ">u8").astype(np.uint64)
+        key = np.array([high ^ (low << np.uint64(1))])
+        other, known = seen.setdefault((int(key[0]) >> 48, int(key[0]) & 15), (line, key))
+        large = CuckooFilter(101)
+        if other != line:
+            large.add(key)
+            if not large.contains(known)[0]:
+                return other, line
+
+
+def test_deleting_a_line_keeps_another_with_the_same_fingerprint(spark):
+    def docs(*rows):
+        return spark.createDataFrame(rows, "doc_id long, text string")
+
+    kept, deleted = _alike_in_small_filters_only()
+    index = LineIndex.empty(spark, 1).insert(docs((1, kept)))
+    index = index.insert(docs((2, "\n".join([deleted, *[f"filling line {n}" for n in range(100)]]))))
+    index = index.delete(spark.createDataFrame([(2,)], "doc_id long")).insert(docs((3, kept)))
+    assert [r.doc_id for r in index.lost_lines().collect()] == [3]
+
+
 def _covered(seqs, n, first_stays):
     seen, out = {}, {}
     for i in sorted(seqs):

@@ -6,8 +6,8 @@ line was seen before is asked of the filter.  *No* is certain and needs no
 further look; most lines end here.  *Perhaps* sends the key to the exact
 table, which counts its references and names the document that keeps the line.
 
-Deleting documents removes their references, and from the filters the keys that
-nothing refers to any more.  A line whose keeper is deleted then stays in the
+Deleting documents removes their references, and from each load's filter the keys that
+nothing in this load refers to any more.  A line whose keeper is deleted then stays in the
 next document that has it.
 
 Input batches send a shard one row per distinct key, so a line that a third of
@@ -175,32 +175,27 @@ def _meet(filters: pd.DataFrame, keys: pd.DataFrame) -> pd.DataFrame:
     if not len(keys):
         return pd.DataFrame({"shard": [], "high": [], "low": [], "filter": []})
     mixed = _mix(keys)
-    perhaps = keys["n"].to_numpy() > 1
+    perhaps = (keys["n"].to_numpy() > 1) | keys.duplicated(["high", "low"], keep=False).to_numpy()
     for stored_filter in filters["filter"]:
         perhaps |= CuckooFilter.load(stored_filter).contains(mixed)
-    own = CuckooFilter(len(np.unique(mixed)))
-    for at in range(0, len(mixed), MERGE_ROWS // 8):
-        part = mixed[at:at + MERGE_ROWS // 8]
-        new, first = np.unique(part, return_index=True)
-        again = np.ones(len(part), bool)
-        again[first] = own.contains(new)
-        own.add(part[~again])
-        perhaps[at:at + len(part)] |= again
+    # Every key gets a fingerprint of its own, also beside an equal one, so that its removal takes no other's.
+    distinct = mixed[~keys.duplicated(["high", "low"]).to_numpy()]
+    own = CuckooFilter(len(distinct))
+    for at in range(0, len(distinct), MERGE_ROWS // 8):
+        own.add(distinct[at:at + MERGE_ROWS // 8])
     out = keys.loc[perhaps, ["shard", "high", "low"]].drop_duplicates()
     last = pd.DataFrame({"shard": [keys["shard"].iloc[0]], "high": [None], "low": [None], "filter": [own.dump()]})
     return pd.concat([out.assign(filter=None).astype(object), last.astype(object)])
 
 
 def _forget(filters: pd.DataFrame, keys: pd.DataFrame) -> pd.DataFrame:
-    """A shard's filters without keys that nothing refers to any more."""
-    left, out = _mix(keys), []
+    """The filter of one shard and load without keys that nothing in this load refers to any more."""
+    out = []
     for stored_filter in filters["filter"]:
         one = CuckooFilter.load(stored_filter)
-        held = one.contains(left)
-        one.remove(left[held])
-        left = left[~held]
+        one.remove(_mix(keys))
         out.append(one.dump())
-    return pd.DataFrame({"shard": filters["shard"], "filter": out})
+    return pd.DataFrame({"shard": filters["shard"], "load": filters["load"], "filter": out})
 
 
 @dataclass
@@ -212,32 +207,36 @@ class LineIndex:
     filters: DataFrame
     repeated: DataFrame
     min_chars: int = MIN_CHARS
+    #: Loads so far.  References and filters have the number of theirs.
+    loads: int = 0
 
     @classmethod
     def empty(cls, spark: SparkSession, shards: int, min_chars: int = MIN_CHARS) -> LineIndex:
-        return cls(shards, spark.createDataFrame([], _SCHEMA),
-                   spark.createDataFrame([], "shard int, filter binary"),
+        return cls(shards, spark.createDataFrame([], f"{_SCHEMA}, load int"),
+                   spark.createDataFrame([], "shard int, load int, filter binary"),
                    spark.createDataFrame([], "high long, low long"), min_chars)
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """Add documents whose doc_id is not in the index yet."""
+        load = F.lit(self.loads)
         new = stored(references(docs, self.shards, self.min_chars), "line-refs")
         keys = new.mapInArrow(_merged, "shard int, high long, low long, n long")
         met = stored(self.filters.groupBy("shard").cogroup(keys.groupBy("shard"))
                      .applyInPandas(_meet, "shard int, high long, low long, filter binary"), "line-filters")
-        return LineIndex(self.shards, self.refs.union(new),
-                         self.filters.union(met.filter("filter is not null").select("shard", "filter")),
-                         self.repeated.union(met.filter("filter is null").select("high", "low")), self.min_chars)
+        return LineIndex(self.shards, self.refs.union(new.withColumn("load", load)),
+                         self.filters.union(met.filter("filter is not null").select("shard", load.alias("load"), "filter")),
+                         self.repeated.union(met.filter("filter is null").select("high", "low")), self.min_chars,
+                         self.loads + 1)
 
     def delete(self, doc_ids: DataFrame) -> LineIndex:
         """Take documents out again; their lines stay where other documents hold them."""
         ids = doc_ids.select("doc_id").distinct()
         refs = stored(self.refs.join(ids, "doc_id", "left_anti").select(self.refs.columns), "line-refs")
-        gone = (self.refs.join(ids, "doc_id", "left_semi").select("shard", "high", "low").distinct()
-                .join(refs, ["shard", "high", "low"], "left_anti"))
-        filters = stored(self.filters.groupBy("shard").cogroup(gone.groupBy("shard"))
-                         .applyInPandas(_forget, "shard int, filter binary"), "line-filters")
-        return LineIndex(self.shards, refs, filters, self.repeated, self.min_chars)
+        key = ["shard", "load", "high", "low"]
+        gone = self.refs.join(ids, "doc_id", "left_semi").select(key).distinct().join(refs, key, "left_anti")
+        filters = stored(self.filters.groupBy("shard", "load").cogroup(gone.groupBy("shard", "load"))
+                         .applyInPandas(_forget, "shard int, load int, filter binary"), "line-filters")
+        return LineIndex(self.shards, refs, filters, self.repeated, self.min_chars, self.loads)
 
     def lost_lines(self) -> DataFrame:
         """high, low, doc_id: the lines each document loses because a smaller doc_id keeps them."""
