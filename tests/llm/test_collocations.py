@@ -49,7 +49,7 @@ def test_index_extends_phrases_both_ways():
         assert dict(zip(map(tuple, phrases.words.tolist()), phrases.count.tolist())) == expected
 
 
-@pytest.mark.parametrize("shard_words", [300, 1 << 20])
+@pytest.mark.parametrize("shard_words", [300, 1 << 19])
 def test_phrases_and_scores(spark, monkeypatch, shard_words):
     monkeypatch.setattr(collocations, "SHARD_WORDS", shard_words)
     rng = np.random.default_rng(4)

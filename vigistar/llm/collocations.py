@@ -1,6 +1,6 @@
 """Find word sequences that occur together more often than their parts would suggest.
 
-Texts are divided into shards of about a million words of one language.  A shard gets an index that
+Texts are divided into shards of about half a million words of one language.  A shard gets an index that
 answers in both directions: for a phrase, which words come before it and after it, and how often.
 The index is the Burrows-Wheeler transform of the shard's word numbers and of their reverse.  It is sorted by as many
 words as the longest phrase has, which is all that such phrases need.  Phrases grow word by word, all of a shard at once, and
@@ -35,7 +35,9 @@ MIN_COUNT = 30
 ABSORBED = 80
 #: Phrases of each language that are reported.
 TOP = 2000
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 19
+#: Rows that leave a task together.
+ROWS = 1 << 17
 #: Bits of the table of frequent phrases for each of them, and in all at most: 32 MB.
 BITS_EACH, MAX_BITS = 16, 1 << 28
 UNKNOWN_LANGUAGE = "und"
@@ -99,13 +101,13 @@ class _Direction:
                 keys.append(np.zeros(len(codes), np.int64))
             keys[-1] = (keys[-1] << width) | padded[k:k + len(codes)]
         order = np.argsort(keys[0], kind="stable") if len(keys) == 1 else np.lexsort(keys[::-1])
-        self.before = codes[order - 1]
+        self.before = codes[order - 1].astype(np.int32)
 
     @cached_property
     def step(self) -> np.ndarray:
         """Where the place before each place stands in the order."""
-        step = np.empty(len(self.before), np.int64)
-        step[np.argsort(self.before, kind="stable")] = np.arange(len(step))
+        step = np.empty(len(self.before), np.int32)
+        step[np.argsort(self.before, kind="stable")] = np.arange(len(step), dtype=np.int32)
         return step
 
 
@@ -206,58 +208,58 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: batch[name][k] for name in batch.schema.names}
 
 
-def _phrase_rows(lang: str, texts: pa.Array, phrases: Phrases, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for at in range(0, len(phrases.count), 1 << 17):
-        part = slice(at, at + (1 << 17))
+def _phrase_rows(lang: str, texts: pa.Array, phrases: Phrases) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(phrases.count), ROWS):
+        part = slice(at, at + ROWS)
         text = pc.binary_join_element_wise(*[texts.take(pa.array(w - 1)) for w in phrases.words[part].T], " ")
         yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(text), pa.string()), text, pa.array(phrases.count[part]),
-             pa.array(marks[part].view(np.int64))], ["lang", "phrase", "f", "mark"])
-
-
-_COUNTED = "lang string, phrase string, f long, mark long"
+            [pa.array([lang] * len(text), pa.string()), text, pa.array(phrases.count[part])], ["lang", "phrase", "f"])
 
 
 def _pairs(words: _Frequent):
+    """Hashes of all pairs of frequent words, with their numbers of occurrences."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            index, texts, marks = _frequent_index(row, words)
+            index, _, marks = _frequent_index(row, words)
             pairs = index.extend(index.words(), left=True)
-            yield from _phrase_rows(row["lang"].as_py(), texts, pairs, _pair_marks(marks, *pairs.words.T))
+            marks = _pair_marks(marks, *pairs.words.T).view(np.int64)
+            for at in range(0, len(marks), ROWS):
+                yield pa.RecordBatch.from_arrays([pa.array(marks[at:at + ROWS]), pa.array(pairs.count[at:at + ROWS])],
+                                                 ["mark", "f"])
     return count
 
 
-def _longer(words: _Frequent, pairs: _Frequent):
+def _phrases(words: _Frequent, pairs: _Frequent):
+    """Phrases of two words and more without rare pairs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             index, texts, marks = _frequent_index(row, words)
             phrases = index.extend(index.words(), left=True)
             phrases = phrases.take(pairs.has(_pair_marks(marks, *phrases.words.T)))
+            yield from _phrase_rows(row["lang"].as_py(), texts, phrases)
             for length in range(3, LONGEST + 1):
                 left = length % 2 == 1
                 phrases = index.extend(phrases, left)
                 added = phrases.words[:, :2] if left else phrases.words[:, -2:]
                 phrases = phrases.take(pairs.has(_pair_marks(marks, *added.T)))
-                yield from _phrase_rows(row["lang"].as_py(), texts, phrases, np.zeros(len(phrases.count), np.uint64))
+                yield from _phrase_rows(row["lang"].as_py(), texts, phrases)
     return count
 
 
-def _added_up(found: DataFrame, min_count: int) -> DataFrame:
-    """Frequent phrases, with the counts of all shards added up."""
-    return stored(found.groupBy("lang", "phrase").agg(F.sum("f").alias("f"), F.first("mark").alias("mark"))
-                  .filter(F.col("f") >= min_count), "phrases")
-
-
 def count_phrases(shards: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """lang, phrase and f for all phrases of up to LONGEST words with at least ``min_count`` occurrences."""
     each = F.explode(F.arrays_zip("words", "counts", "marks")).alias("w")
-    words = _added_up(shards.select("lang", each).select(
-        "lang", F.col("w.words").alias("phrase"), F.col("w.counts").alias("f"), F.col("w.marks").alias("mark")), min_count)
+    enough = F.col("f") >= min_count
+    words = stored(shards.select("lang", each).groupBy("lang", F.col("w.words").alias("phrase"))
+                   .agg(F.sum("w.counts").alias("f"), F.first("w.marks").alias("mark")).filter(enough), "frequent-words")
     frequent_words = _Frequent.of(words)
     parts = shards.select("lang", "words", "marks", "codes")
-    pairs = _added_up(parts.mapInArrow(_pairs(frequent_words), _COUNTED), min_count)
-    longer = _added_up(parts.mapInArrow(_longer(frequent_words, _Frequent.of(pairs)), _COUNTED), min_count)
-    return words.union(pairs).union(longer).drop("mark")
+    # Two pairs with the same hash only make their sum larger, so no frequent pair is missed.
+    pairs = stored(parts.mapInArrow(_pairs(frequent_words), "mark long, f long")
+                   .groupBy("mark").agg(F.sum("f").alias("f")).filter(enough), "frequent-pairs")
+    longer = stored(parts.mapInArrow(_phrases(frequent_words, _Frequent.of(pairs)), "lang string, phrase string, f long")
+                    .groupBy("lang", "phrase").agg(F.sum("f").alias("f")).filter(enough), "frequent-phrases")
+    return words.drop("mark").union(longer)
 
 
 def score_phrases(counts: DataFrame, absorbed: int = ABSORBED) -> DataFrame:
