@@ -60,6 +60,15 @@ def test_each_stage_takes_effect_and_keeps_the_rest(spark, tables):
         assert kept.columns == docs.columns and kept.filter("items <> 'own' or not (lost <=> doc_id)").isEmpty()
 
 
+@pytest.mark.parametrize("toxic", [[], [None, None], [1, 1, 1], [0, 0]])
+def test_one_sided_labels_drop_nothing(spark, tables, scratch_dir, toxic):
+    folder = f"{scratch_dir}/one-sided"
+    spark.createDataFrame([(i, 0.5, t) for i, t in enumerate(toxic)], "doc_id long, quality double, toxic int") \
+        .write.parquet(f"{folder}/labels.parquet")
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    assert _ids(corpus_pipeline.drop_toxic(spark, docs, folder)) == _ids(docs)
+
+
 def test_pipeline_runs_on_odd_and_empty_tables(spark, tables, scratch_dir):
     result = corpus_pipeline.run(spark, tables)
     assert result.columns[-1] == "copies" and 0 < result.count() < 50

@@ -10,6 +10,7 @@ examples happen to mention some groups more often in toxic texts.
 from __future__ import annotations
 
 import re
+import warnings
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -68,7 +69,10 @@ def swapped_sentences(text: str, terms: dict[str, list[str]]) -> Iterator[tuple[
 
 
 class ToxicityModel:
-    """Weights of the informative features; everything else says nothing about toxicity."""
+    """Weights of the informative features; everything else says nothing about toxicity.
+
+    Without examples of both kinds there is nothing to tell apart, and no text counts as toxic.
+    """
 
     def __init__(self, weights: dict[str, float], bias: float):
         self.weights, self.bias = weights, bias
@@ -77,8 +81,9 @@ class ToxicityModel:
     def fit(cls, texts: list[str], toxic: np.ndarray, terms: dict[str, list[str]] = IDENTITY_TERMS,
             swap_penalty: float = SWAP_PENALTY) -> ToxicityModel:
         n, n_toxic = len(texts), int(toxic.sum())
-        if n_toxic in (0, n):  # nothing to tell apart: everyone gets the smoothed share
-            return cls({}, float(np.log((n_toxic + 0.5) / (n - n_toxic + 0.5))) if n else 0.0)
+        if n_toxic in (0, n):
+            warnings.warn("Toxicity can't be learned without labels of both kinds; every text scores 0.", stacklevel=2)
+            return cls({}, -np.inf)
         seen: tuple[Counter, Counter] = (Counter(), Counter())
         for text, label in zip(texts, toxic):
             seen[int(label)].update(text_features(_WORD.findall(text)))
@@ -159,7 +164,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAIN
     """All columns of the documents and *toxicity*, between 0 and 1.
 
     Only the text is scored.  Null and empty texts get the score of a text without informative
-    words.  A column of the documents that is called toxicity is replaced.
+    words, and all texts get 0 where the labels aren't of both kinds.  Texts are scored whole, however long;
+    equal ones get equal scores.  A column of the documents that is called toxicity is replaced.
     """
     model = learn(docs, labels, max_docs)
 
