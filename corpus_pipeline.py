@@ -25,7 +25,10 @@ def _measured(texts: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose text is rather not toxic."""
+    """Documents whose text is rather not toxic.
+
+    Documents without text stay, and so do all where the labels don't show both kinds.
+    """
     return (score_toxicity(docs, read_table(spark, tables_dir, "labels"))
             .filter(F.col("toxicity") < MAX_TOXICITY).select(docs.columns))
 
