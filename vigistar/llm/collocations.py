@@ -6,9 +6,9 @@ The index is the Burrows-Wheeler transform of the shard's word numbers and of th
 words as the longest phrase has, which is all that such phrases need.  Phrases grow word by word, all of a shard at once, and
 the shards' counts are added up.
 
-A phrase is as frequent as its rarest part at most.  So words, and then pairs, that are rare in
-the whole corpus are left out before longer phrases are listed.  Shards learn this from a bit table of
-bounded size.  Its false hits cost time only, as the sums of all shards decide.
+A phrase is as frequent as its rarest part at most.  So words, then pairs and so on, that are rare in
+the whole corpus are left out before longer phrases are listed.  Shards learn this from bit tables of
+bounded size.  False hits cost time only, as the sums of all shards decide.
 """
 
 from __future__ import annotations
@@ -36,10 +36,11 @@ ABSORBED = 80
 #: Phrases of each language that are reported.
 TOP = 2000
 SHARD_WORDS = 1 << 19
-#: Rows that leave a task together.
+#: Texts that are unpacked together, and rows that leave a task together.
+TEXTS = 100
 ROWS = 1 << 17
-#: Bits of the table of frequent phrases for each of them, and in all at most: 32 MB.
-BITS_EACH, MAX_BITS = 16, 1 << 28
+#: Bits of a table of frequent phrases for each of them, and in all at most: 16 MB.
+BITS_EACH, MAX_BITS = 16, 1 << 27
 UNKNOWN_LANGUAGE = "und"
 
 _BREAKS = re.compile(rb"[.,;:!?\n-\r]")
@@ -53,6 +54,11 @@ class _Numbers(dict):
         return number
 
 
+def _code_type(n_words: int) -> type:
+    """Type in which a shard's word numbers are stored."""
+    return np.uint16 if n_words < 1 << 16 else np.uint32
+
+
 def _shard_row(lang: str, numbers: _Numbers, parts: list[np.ndarray]) -> pa.RecordBatch:
     codes = np.concatenate(parts)
     counts = np.bincount(codes, minlength=len(numbers))
@@ -62,13 +68,13 @@ def _shard_row(lang: str, numbers: _Numbers, parts: list[np.ndarray]) -> pa.Reco
     return pa.RecordBatch.from_arrays(
         [pa.array([lang]), pa.array([[w.decode() for w in words]], pa.list_(pa.string())),
          pa.array([counts[1:]], pa.list_(pa.int64())), pa.array([marks], pa.list_(pa.int64())),
-         pa.array([codes.tobytes()], pa.binary())], ["lang", "words", "counts", "marks", "codes"])
+         pa.array([codes.astype(_code_type(len(words))).tobytes()], pa.binary())], ["lang", "words", "counts", "marks", "codes"])
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shards: dict[str, tuple[_Numbers, list[np.ndarray]]] = {}
     size = 0
-    for batch in batches:
+    for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
         for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
             words = _BREAKS.sub(b" . ", (text or "").encode().lower()).split()
             if not words:
@@ -189,77 +195,92 @@ class _Frequent:
         return (self.table[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
 
-def _pair_marks(marks: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(marks[first] * np.uint64(3) + marks[second])
-
-
-def _frequent_index(row: dict, words: _Frequent) -> tuple[PhraseIndex, pa.Array, np.ndarray]:
-    """A shard's index without rare words, with its words and their hashes by number."""
-    marks = np.array(row["marks"].values, np.int64).view(np.uint64)
-    kept = words.has(marks)
-    number = np.r_[0, np.where(kept, np.cumsum(kept), 0)]
-    index = PhraseIndex(number[np.frombuffer(row["codes"].as_buffer(), np.int32)])
-    return index, row["words"].values.filter(pa.array(kept)), np.r_[np.zeros(1, np.uint64), marks[kept]]
-
-
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for k in range(batch.num_rows):
             yield {name: batch[name][k] for name in batch.schema.names}
 
 
-def _phrase_rows(lang: str, texts: pa.Array, phrases: Phrases) -> Iterator[pa.RecordBatch]:
-    for at in range(0, len(phrases.count), ROWS):
-        part = slice(at, at + ROWS)
-        text = pc.binary_join_element_wise(*[texts.take(pa.array(w - 1)) for w in phrases.words[part].T], " ")
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(text), pa.string()), text, pa.array(phrases.count[part])], ["lang", "phrase", "f"])
-
-
-def _pairs(words: _Frequent):
-    """Hashes of all pairs of frequent words, with their numbers of occurrences."""
+def _marks_of(words: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Hashes of phrases, from the hashes of their words."""
+    found = marks[words[:, 0]]
+    for column in words.T[1:]:
+        found = mix(found * np.uint64(3) + marks[column])
+    return found
+
+
+class _Shard:
+    """One shard without the words that are rare in the whole corpus."""
+
+    def __init__(self, row: dict, frequent: list[_Frequent]):
+        marks = np.array(row["marks"].values, np.int64).view(np.uint64)
+        self.kept = frequent[0].has(marks)
+        number = np.r_[0, np.where(self.kept, np.cumsum(self.kept), 0)]
+        self.index = PhraseIndex(number[np.frombuffer(row["codes"].as_buffer(), _code_type(len(marks)))])
+        self.marks = np.r_[np.zeros(1, np.uint64), marks[self.kept]]
+        self.frequent = frequent
+
+    def phrases(self) -> Iterator[Phrases]:
+        """Phrases of one word, two words and so on, up to one word more than the longest known to be frequent."""
+        found = self.index.words()
+        yield found
+        for length in range(2, min(len(self.frequent) + 1, LONGEST) + 1):
+            left = length % 2 == 0
+            found = self.index.extend(found, left)
+            if length > 2:
+                other = found.words[:, :-1] if left else found.words[:, 1:]
+                found = found.take(self.frequent[length - 2].has(_marks_of(other, self.marks)))
+            if length <= len(self.frequent):
+                found = found.take(self.frequent[length - 1].has(_marks_of(found.words, self.marks)))
+            yield found
+
+
+def _next_marks(frequent: list[_Frequent]):
+    """Hashes of phrases that are one word longer than those known to be frequent, with their occurrences."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            index, _, marks = _frequent_index(row, words)
-            pairs = index.extend(index.words(), left=True)
-            marks = _pair_marks(marks, *pairs.words.T).view(np.int64)
+            shard = _Shard(row, frequent)
+            *_, last = shard.phrases()
+            marks = _marks_of(last.words, shard.marks).view(np.int64)
             for at in range(0, len(marks), ROWS):
-                yield pa.RecordBatch.from_arrays([pa.array(marks[at:at + ROWS]), pa.array(pairs.count[at:at + ROWS])],
+                yield pa.RecordBatch.from_arrays([pa.array(marks[at:at + ROWS]), pa.array(last.count[at:at + ROWS])],
                                                  ["mark", "f"])
     return count
 
 
-def _phrases(words: _Frequent, pairs: _Frequent):
-    """Phrases of two words and more without rare pairs."""
+def _texts(frequent: list[_Frequent]):
+    """Texts of all frequent phrases, with their occurrences."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            index, texts, marks = _frequent_index(row, words)
-            phrases = index.extend(index.words(), left=True)
-            phrases = phrases.take(pairs.has(_pair_marks(marks, *phrases.words.T)))
-            yield from _phrase_rows(row["lang"].as_py(), texts, phrases)
-            for length in range(3, LONGEST + 1):
-                left = length % 2 == 1
-                phrases = index.extend(phrases, left)
-                added = phrases.words[:, :2] if left else phrases.words[:, -2:]
-                phrases = phrases.take(pairs.has(_pair_marks(marks, *added.T)))
-                yield from _phrase_rows(row["lang"].as_py(), texts, phrases)
+            shard = _Shard(row, frequent)
+            words = row["words"].values.filter(pa.array(shard.kept))
+            for found in shard.phrases():
+                for at in range(0, len(found.count), ROWS):
+                    text = pc.binary_join_element_wise(
+                        *[words.take(pa.array(w - 1)) for w in found.words[at:at + ROWS].T], " ")
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([row["lang"].as_py()] * len(text), pa.string()), text, pa.array(found.count[at:at + ROWS])],
+                        ["lang", "phrase", "f"])
     return count
 
 
 def count_phrases(shards: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
-    """lang, phrase and f for all phrases of up to LONGEST words with at least ``min_count`` occurrences."""
-    each = F.explode(F.arrays_zip("words", "counts", "marks")).alias("w")
-    enough = F.col("f") >= min_count
-    words = stored(shards.select("lang", each).groupBy("lang", F.col("w.words").alias("phrase"))
-                   .agg(F.sum("w.counts").alias("f"), F.first("w.marks").alias("mark")).filter(enough), "frequent-words")
-    frequent_words = _Frequent.of(words)
-    parts = shards.select("lang", "words", "marks", "codes")
-    # Two pairs with the same hash only make their sum larger, so no frequent pair is missed.
-    pairs = stored(parts.mapInArrow(_pairs(frequent_words), "mark long, f long")
-                   .groupBy("mark").agg(F.sum("f").alias("f")).filter(enough), "frequent-pairs")
-    longer = stored(parts.mapInArrow(_phrases(frequent_words, _Frequent.of(pairs)), "lang string, phrase string, f long")
-                    .groupBy("lang", "phrase").agg(F.sum("f").alias("f")).filter(enough), "frequent-phrases")
-    return words.drop("mark").union(longer)
+    """lang, phrase and f for all phrases of up to LONGEST words with at least ``min_count`` occurrences.
+
+    Hashes are counted first, length by length.  Phrases that share a hash only make its sum larger, so
+    no frequent one is missed.  Then the texts of what may be frequent are counted.
+    """
+    each = F.explode(F.arrays_zip("marks", "counts")).alias("w")
+    marks = shards.select(each).select(F.col("w.marks").alias("mark"), F.col("w.counts").alias("f"))
+    frequent: list[_Frequent] = []
+    while True:
+        enough = marks.groupBy("mark").agg(F.sum("f").alias("f")).filter(F.col("f") >= min_count).select("mark")
+        frequent.append(_Frequent.of(stored(enough, "frequent-phrases")))
+        if len(frequent) == LONGEST:
+            break
+        marks = shards.select("marks", "codes").mapInArrow(_next_marks(list(frequent)), "mark long, f long")
+    return stored(shards.drop("counts").mapInArrow(_texts(frequent), "lang string, phrase string, f long")
+                  .groupBy("lang", "phrase").agg(F.sum("f").alias("f")).filter(F.col("f") >= min_count), "phrases")
 
 
 def score_phrases(counts: DataFrame, absorbed: int = ABSORBED) -> DataFrame:
