@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vigistar import model
 from vigistar.operators.joins import join_bounded
 from vigistar.operators.partitioning import spread
+from vigistar.sources.quoted_text import quoted_records
 
 # Upper bound on the number of input files whose row offsets are broadcast.
 MAX_BROADCAST_FILES = 2_000_000
@@ -61,35 +62,16 @@ def read_feed_csv(spark: SparkSession, path: str,
     """Read the feed as delivered: ';'-separated Latin-1 text with a header.
 
     Every column is text and bound by header name.  Row numbers follow the
-    file order: each split is identified by (file, block start), and rows
-    within a split keep their scan order.  Quoted fields may hold line breaks,
-    so a file is read by one task; deliver large feeds as several files.
+    file order, files ordered by path.  A file is read by many tasks, also
+    where quoted fields hold line breaks.
     """
-    raw = (spark.read.option("header", True).option("sep", sep)
-           .option("encoding", encoding).option("quote", '"').option("escape", '"')
-           .option("inferSchema", False).option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False).option("nullValue", None)
-           .csv(path))
-    require_columns(raw, columns)
-    scanned = raw.select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_mono"),
-        *[F.col(c) for c in columns],
-    )
-    # Within one split rows are consecutive in one task, so a row's position is
-    # its distance from the split's smallest id.  The per-split table grows
-    # with the number of splits, not with the rows.
-    splits = scanned.groupBy("_file", "_block").agg(
-        F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("count"))
-    ordered = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("_file", "_block", "_first",
-                            F.coalesce(F.sum("count").over(ordered), F.lit(0)).alias("_offset"))
-    joined = join_bounded(scanned, offsets, ["_file", "_block"], "inner",
-                          max_rows=MAX_BROADCAST_FILES)
-    return joined.select(
-        (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).alias("row_no"),
-        *[F.col(c) for c in columns])
+    options = {"sep": sep, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+    header = spark.read.options(**options, header=True, encoding=encoding, inferSchema=False).csv(path)
+    require_columns(header, columns)
+    schema = ", ".join(f"`{c.replace('`', '``')}` string" for c in header.columns)
+    fields = quoted_records(spark, path, encoding).select("row_no", F.from_csv("record", schema, options).alias("fields"))
+    return fields.select("row_no", *[F.col("fields").getField(c).alias(c) for c in columns])
 
 
 def _number_by_file(source: DataFrame, scanned: DataFrame, file_col: str, pos_col: str,
