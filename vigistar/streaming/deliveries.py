@@ -88,7 +88,7 @@ class BatchOutputs:
 COMMIT_SCHEMA = "batch long, attempt string, committed_at timestamp"
 
 
-def _run(stream: DataFrame, process, checkpoint: str, output_mode: str = "append") -> None:
+def run_batches(stream: DataFrame, process, checkpoint: str, output_mode: str = "append") -> None:
     query = (stream.writeStream.foreachBatch(process).outputMode(output_mode)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -107,6 +107,18 @@ def committed_results(spark: SparkSession, folder: str, name: str, schema: str)
         .drop("batch", "attempt")
 
 
+def state_before(spark: SparkSession, folder: str, name: str, schema: str, batch_id: int) -> DataFrame:
+    """What the last committed batch before ``batch_id`` wrote as ``name``; empty before the first one."""
+    try:
+        commits = spark.read.parquet(f"{folder}/_commits")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    last = commits.filter(F.col("batch") < batch_id).orderBy(F.desc("batch"), F.desc("committed_at")).first()
+    if last is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/{name}/batch={last['batch']}/attempt={last['attempt']}")
+
+
 # ----------------------------------------------------------------------------
 # Indicators over the stream: one pass per micro-batch feeds every result
 
@@ -146,7 +158,7 @@ def run_indicator_stream(spark: SparkSession, landing_dir: str, out_dir: str,
         out.write(members, "members")
         out.commit(lines.sparkSession)
 
-    _run(line_stream(spark, landing_dir, files_per_trigger=files_per_trigger), process,
+    run_batches(line_stream(spark, landing_dir, files_per_trigger=files_per_trigger), process,
          f"{out_dir}/_checkpoint")
 
 
@@ -229,7 +241,7 @@ def run_load_stream(spark: SparkSession, landing_dir: str, root: str, out_dir: s
         ), "files")
         out.commit(session)
 
-    _run(line_stream(spark, landing_dir, files_per_trigger=files_per_trigger), process,
+    run_batches(line_stream(spark, landing_dir, files_per_trigger=files_per_trigger), process,
          f"{out_dir}/_checkpoint")
 
 
@@ -275,7 +287,7 @@ def daily_counts_with_watermark(spark: SparkSession, landing_dir: str, out_dir:
         out.write(changed, "daily")
         out.commit(changed.sparkSession)
 
-    _run(counts, process, f"{out_dir}/_checkpoint", output_mode="update")
+    run_batches(counts, process, f"{out_dir}/_checkpoint", output_mode="update")
     # A day's count only grows, so its largest one is the latest.
     return committed_results(spark, out_dir, "daily", "day date, n bigint").groupBy("day").agg(F.max("n").alias("n"))
 
