@@ -25,6 +25,8 @@ from vigistar.operators.members import append_profile_members
 from vigistar.plans.cleanse import cleanse_feed, with_region
 from vigistar.plans.dimensions import build_dim_date, build_dim_location
 from vigistar.plans.fact import build_fact
+from vigistar.plans.report_page import town_counts
+from vigistar.plans.report_sources import StarSource
 from vigistar.sources import store
 from vigistar.sources.feed import read_feed_csv
 
@@ -38,6 +40,8 @@ RECONCILIATION_SCHEMA = T.StructType([
 
 # The cleansed batch with region and ids, as staged by its load.
 STAGE_TABLE = "_staged"
+# Counts of the fact's rows from which every municipality's report page follows.
+PAGE_TABLE = "_page_counts"
 # A batch's records before they are numbered.
 RECORD_TABLE = "_records"
 # Loads that others overtake are repeated this often before they give up.
@@ -202,10 +206,17 @@ def load_batch(spark: SparkSession, root: str, cleansed: DataFrame, rules: DataF
     tables[model.FACT_TABLE] = [*previous, segment]
     _step(on_step, model.FACT_TABLE)
 
-    with ThreadPoolExecutor(max_workers=2) as pool:
+    # A warehouse without page counts gets those of all its rows.
+    pages = [] if (replace_fact or snap is None) else snap.tables.get(PAGE_TABLE, [])
+    uncounted = [segment] if pages or not previous else tables[model.FACT_TABLE]
+    batch = store.Snapshot(root, load_id, kind, tag, {**tables, model.FACT_TABLE: uncounted}, row_counts=row_counts)
+    tables[PAGE_TABLE] = [*pages, out(PAGE_TABLE)]
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
         target_f = pool.submit(fact_totals, spark.read.parquet(segment))
         source_f = pool.submit(source_totals, staged)
-        target, source = target_f.result(), source_f.result()
+        pages_f = pool.submit(store.write_table, town_counts(StarSource(spark, batch)), out(PAGE_TABLE))
+        target, source, _ = target_f.result(), source_f.result(), pages_f.result()
     rec = reconcile(source, target, expected_rows)
     _step(on_step, "reconciled")
 
