@@ -36,6 +36,8 @@ ABSORBED = 80
 #: Phrases of each language that are reported.
 TOP = 2000
 SHARD_WORDS = 1 << 19
+#: Bits of a phrase's hash that travel to be counted.
+MARK = np.uint64((1 << 40) - 1)
 #: Texts that are unpacked together, and rows that leave a task together.
 TEXTS = 100
 ROWS = 1 << 17
@@ -64,10 +66,10 @@ def _shard_row(lang: str, numbers: _Numbers, parts: list[np.ndarray]) -> pa.Reco
     counts = np.bincount(codes, minlength=len(numbers))
     seed = xxhash.xxh3_64_intdigest(lang)
     words = list(numbers)[1:]
-    marks = np.array([xxhash.xxh3_64_intdigest(w, seed) for w in words], np.uint64).view(np.int64)
+    marks = np.array([xxhash.xxh3_64_intdigest(w, seed) for w in words], np.uint64) & MARK
     return pa.RecordBatch.from_arrays(
         [pa.array([lang]), pa.array([[w.decode() for w in words]], pa.list_(pa.string())),
-         pa.array([counts[1:]], pa.list_(pa.int64())), pa.array([marks], pa.list_(pa.int64())),
+         pa.array([counts[1:]], pa.list_(pa.int64())), pa.array([marks.view(np.int64)], pa.list_(pa.int64())),
          pa.array([codes.astype(_code_type(len(words))).tobytes()], pa.binary())], ["lang", "words", "counts", "marks", "codes"])
 
 
@@ -205,7 +207,7 @@ def _marks_of(words: np.ndarray, marks: np.ndarray) -> np.ndarray:
     """Hashes of phrases, from the hashes of their words."""
     found = marks[words[:, 0]]
     for column in words.T[1:]:
-        found = mix(found * np.uint64(3) + marks[column])
+        found = mix(found * np.uint64(3) + marks[column]) & MARK
     return found
 
 
