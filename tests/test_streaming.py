@@ -145,8 +145,42 @@ def test_parts_of_one_delivery_may_arrive_in_different_batches(spark, data_dir,
         records, malformed = parse_delivery(batch, headers=deliveries.landed_headers(spark, scratch_dir))
         seen.append((records.count(), malformed.count()))
 
-    deliveries._run(deliveries.line_stream(spark, scratch_dir, files_per_trigger=1), process,
-                    f"{scratch_dir}/_checkpoint")
+    deliveries.run_batches(deliveries.line_stream(spark, scratch_dir, files_per_trigger=1), process,
+                           f"{scratch_dir}/_checkpoint")
     records, malformed = parse_delivery(lines)
     assert len(seen) == 4
     assert tuple(map(sum, zip(*seen))) == (records.count(), malformed.count())
+
+
+def _rewrite(spark, folder, names, target):
+    """Put the lines of some landed files into one new file, as compacting a table does."""
+    files = [os.path.join(folder, f"entregas_{n}.parquet") for n in names]
+    rows = spark.read.parquet(*files).collect()
+    tmp = os.path.join(tempfile.mkdtemp(), "lines")
+    spark.createDataFrame(rows, model.DELIVERY_LINE_SCHEMA).coalesce(1).write.parquet(tmp)
+    part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+    for file in files:
+        os.rename(file, os.path.join(tempfile.mkdtemp(), "old.parquet"))
+    os.rename(os.path.join(tmp, part), os.path.join(folder, f"entregas_{target}.parquet"))
+
+
+def test_rewritten_files_are_not_counted_again(spark):
+    landing, out, load_out, root = (tempfile.mkdtemp() for _ in range(4))
+    record = _line(DataNotificacao="2023-04-01", Classificacao="Confirmados", Municipio="SERRA")
+    _land(spark, landing, "f1", [HEADER, *[record] * 9])
+    _land(spark, landing, "f2", [HEADER, record, record])
+    feed = cleanse_feed(spark.createDataFrame([(1, *[None] * len(model.FEED_COLUMNS))], "row_no long, " + ", ".join(
+        f"{c} string" for c in model.FEED_COLUMNS)))
+    load_warehouse(spark, root, feed, _rules(spark))
+
+    def counts():
+        run_indicator_stream(spark, landing, out, _rules(spark))
+        run_load_stream(spark, landing, root, load_out, _rules(spark))
+        return running_kpis_of(spark, out).first()["total"], store.current(spark, root).read(spark, model.FACT_TABLE).count()
+
+    assert counts() == (11, 12)
+    _rewrite(spark, landing, ["f1", "f2"], "both")
+    assert counts() == (11, 12)
+    _land(spark, landing, "f3", [HEADER, record])
+    _rewrite(spark, landing, ["both", "f3"], "all")
+    assert counts() == (12, 13)

@@ -94,13 +94,16 @@ def run_batches(stream: DataFrame, process, checkpoint: str, output_mode: str =
     query.awaitTermination()
 
 
-def committed_results(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    """Committed per-batch results of ``name`` (the last attempt of each batch)."""
+def committed_results(spark: SparkSession, folder: str, name: str, schema: str,
+                      before: int | None = None) -> DataFrame:
+    """Committed per-batch results of ``name`` (the last attempt of each batch), or those of batches ``before`` one."""
     try:
         commits = spark.read.parquet(f"{folder}/_commits")
         parts = spark.read.parquet(f"{folder}/{name}")
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    if before is not None:
+        commits = commits.filter(F.col("batch") < before)
     chosen = commits.groupBy("batch").agg(
         F.max_by("attempt", "committed_at").alias("attempt"))
     return parts.join(chosen, ["batch", "attempt"], "inner") \
@@ -119,6 +122,30 @@ def state_before(spark: SparkSession, folder: str, name: str, schema: str, batch
     return spark.read.schema(schema).parquet(f"{folder}/{name}/batch={last['batch']}/attempt={last['attempt']}")
 
 
+DONE = "arquivo string, block long, bits binary"
+
+
+def new_lines(lines: DataFrame, out: BatchOutputs, out_dir: str) -> DataFrame:
+    """The lines that no earlier batch has worked off, however they are distributed over files now.
+
+    The source knows which files it has read, so it delivers lines again when the files of a table are rewritten.
+    Each batch therefore stores which lines it worked off: a bit for each, in blocks of 32,768 lines.
+    """
+    spark = lines.sparkSession
+    block, bit = F.bitmap_bucket_number("linha"), F.bitmap_bit_position("linha")
+    done = committed_results(spark, out_dir, "done", DONE, before=out.batch_id)
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    seen = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    # Two batches can hold lines of one block.
+    fresh = (lines.select("*", block.alias("block")).join(
+        done.groupBy("arquivo", "block").agg(F.bitmap_or_agg("bits").alias("bits")), ["arquivo", "block"], "left")
+        .filter(~seen).select(*lines.columns))
+    out.write(fresh, "lines")
+    stored = spark.read.schema(lines.schema).parquet(out.path("lines"))
+    out.write(stored.groupBy("arquivo", block.alias("block")).agg(F.bitmap_construct_agg(bit).alias("bits")), "done")
+    return stored
+
+
 # ----------------------------------------------------------------------------
 # Indicators over the stream: one pass per micro-batch feeds every result
 
@@ -135,7 +162,7 @@ def run_indicator_stream(spark: SparkSession, landing_dir: str, out_dir: str,
 
     def process(lines: DataFrame, batch_id: int) -> None:
         out = BatchOutputs(out_dir, batch_id)
-        records, _ = parse_delivery(lines, headers=landed_headers(lines.sparkSession, landing_dir))
+        records, _ = parse_delivery(new_lines(lines, out, out_dir), headers=landed_headers(lines.sparkSession, landing_dir))
         tagged = with_region(cleanse_feed(records), rules, n_rules)
         out.write(tagged, "records")
         rows = lines.sparkSession.read.parquet(out.path("records"))
@@ -222,8 +249,7 @@ def run_load_stream(spark: SparkSession, landing_dir: str, root: str, out_dir: s
     def process(lines: DataFrame, batch_id: int) -> None:
         session = lines.sparkSession
         out = BatchOutputs(out_dir, batch_id)
-        out.write(lines, "lines")
-        batch = session.read.parquet(out.path("lines"))
+        batch = new_lines(lines, out, out_dir)
         headers = landed_headers(session, landing_dir)
         records, _ = parse_delivery(batch, headers=headers)
         result = load_delivery(session, root, cleanse_feed(records), rules, f"stream-{batch_id}")
