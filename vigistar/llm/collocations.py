@@ -218,14 +218,22 @@ class _Shard:
         marks = np.array(row["marks"].values, np.int64).view(np.uint64)
         self.kept = frequent[0].has(marks)
         number = np.r_[0, np.where(self.kept, np.cumsum(self.kept), 0)]
-        self.index = PhraseIndex(number[np.frombuffer(row["codes"].as_buffer(), _code_type(len(marks)))])
+        codes = number[np.frombuffer(row["codes"].as_buffer(), _code_type(len(marks)))]
         self.marks = np.r_[np.zeros(1, np.uint64), marks[self.kept]]
+        self.counts = np.bincount(codes, minlength=len(self.marks))
+        if len(frequent) > 1:
+            # Words that form no frequent pair where they stand are in no longer phrase there.
+            pairs = np.stack([codes[:-1], codes[1:]], 1)
+            joined = frequent[1].has(_marks_of(pairs, self.marks)) & (pairs > 0).all(1)
+            codes = np.where(np.r_[joined, False] | np.r_[False, joined], codes, 0)
+        self.index = PhraseIndex(codes)
         self.frequent = frequent
 
     def phrases(self) -> Iterator[Phrases]:
         """Phrases of one word, two words and so on, up to one word more than the longest known to be frequent."""
+        present = np.flatnonzero(self.counts[1:]) + 1
+        yield Phrases(present[:, None], self.counts[present], ())
         found = self.index.words()
-        yield found
         for length in range(2, min(len(self.frequent) + 1, LONGEST) + 1):
             left = length % 2 == 0
             found = self.index.extend(found, left)
