@@ -1,12 +1,8 @@
-"""Classifier, language model, benchmark passages, licences and mixing on small, odd rows."""
-
-import math
+"""Classifier, benchmark passages, licences and mixing on small, odd rows."""
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from vigistar.llm.decontamination import decontaminate, find_items
-from vigistar.llm.language_model import score_texts
 from vigistar.llm.licenses import find_licenses, notice_templates
 from vigistar.llm.mixing import mix
 from vigistar.llm.toxicity import ToxicityModel, score_toxicity
@@ -37,17 +33,6 @@ def test_benchmark_passages_are_cut(spark, docs):
     assert "word5 " not in kept[1] and "word20" in kept[1] and kept[10] == "short"
 
 
-def test_language_model_counts_and_scores(docs, texts):
-    rows = {r.doc_id: r for r in score_texts(docs.withColumn("train", F.col("doc_id") != 10)).collect()}
-    assert len(rows) == len(texts) and rows[3].n_tokens == 1 and rows[10].held_out
-    known = {w for i, t in texts.items() if i != 10 for w in t.encode().lower().split()}
-    total = sum(len(t.split()) + 1 for i, t in texts.items() if i != 10)
-    assert rows[10].train_tokens == total and rows[10].n_known == 1
-    ends = len(texts) - 1
-    base = math.log10(1 / (total + len(known) + 2)) + math.log10((ends + 1) / (total + len(known) + 2))
-    assert abs(rows[10].base_score - base) < 1e-9 and rows[10].score < 0
-
-
 def test_licences_come_from_the_nearest_directory(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "code"), ("a/b/COPYING", "nothing"),

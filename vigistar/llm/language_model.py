@@ -1,22 +1,28 @@
-"""Score texts with a maximum-entropy language model over hashed features.
+"""Score texts with a maximum-entropy language model over hashed features of whole words.
 
-The probability of a token is that of its class given the tokens before it, times
-that of the token within its class:
+Words are the leaves of a tree with 16 branches at every node.  The first branch is the
+word's class; classes group words that occur next to the same words.  Below its class, a word is
+found by the digits of its hash.  The probability of a token is the product of a softmax at
+every node on the way to it:
 
-* Classes group word endings that occur next to the same endings.
-* The class is predicted by a softmax over hashed n-gram and skip features.  Each
-  partition trains on its own texts, starting from common weights, and the partitions'
-  weights are averaged after every round.  Together the rounds see every training text once.
-* Within a class, a token has its add-one smoothed share of the class.
+* A node's softmax starts from the branches' shares of all training tokens.
+* Hashed n-grams and skip-grams of the words before the token move it from there.  Every
+  feature has weights of its own at every node, so it acts on the class and on the word within.
+* Words that share a leaf divide it by their add-one smoothed counts.
 
-Token counts cover the whole corpus.  Texts are encoded once, in rows of about a million
-tokens, and only the distinct words of a row travel to be counted.
+Every encoded row of about a million tokens learns from common weights.  A weight's changes are
+then averaged over the tokens that used it, with whole numbers, so reruns agree.
+The rounds together see each training text once.  Leaves and weights grow with the corpus.
+
+Token counts cover the whole corpus.  Texts are encoded once, and only the distinct words of a
+row travel to be counted.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,17 +35,21 @@ from vigistar.llm.grouped import whole_groups
 
 #: Tokens in one encoded row.
 ROW_TOKENS = 1_000_000
-#: Word endings are hashed to so many numbers; the last is the end of a text.
-ENDINGS = 512
-CLASSES = 32
-#: Hashed pairs of previous endings.
-PAIRS = 4096
+BRANCHES = 16
+#: Classes are learned for so many groups of words, by the upper bits of a word's hash.
+BUCKETS = 1024
 ROUNDS = 2
 STEP = 0.5
 MINIBATCH = 8192
 END = b"\n"
 #: Stands for a missing doc_id in encoded rows.
 NO_ID = np.iinfo(np.int64).min
+#: Weights are summed as whole multiples of 1 / SCALE.
+SCALE = 1 << 14
+#: Numbers in one part of an array that tasks add up.
+PART = 1 << 20
+#: Odd multipliers that mix the hashes of the previous words and the node.
+MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
 def _pack(codes: np.ndarray) -> bytes:
@@ -51,8 +61,7 @@ def _unpack(planes: bytes) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
 
 
-_ENCODED = ("piece string, turn int, doc_ids binary, lengths binary, train binary, "
-            "words binary, endings binary, codes binary")
+_ENCODED = "piece string, doc_ids binary, lengths binary, train binary, words binary, codes binary"
 
 
 def encode(docs: DataFrame) -> DataFrame:
@@ -62,20 +71,16 @@ def encode(docs: DataFrame) -> DataFrame:
         number: dict[bytes, int] = {}
         codes = np.array([number.setdefault(w, len(number)) for words in texts for w in words], np.int64)
         words = np.array([xxhash.xxh3_64_intdigest(w) for w in number], np.uint64)
-        endings = np.array([ENDINGS - 1 if w is END else xxhash.xxh32_intdigest(w[-3:]) % (ENDINGS - 1)
-                            for w in number], np.uint16)
-        piece = uuid.uuid4()
-        return (str(piece), piece.int % ROUNDS, np.array([NO_ID if i is None else i for i in ids], np.int64).tobytes(),
+        return (str(uuid.uuid4()), np.array([NO_ID if i is None else i for i in ids], np.int64).tobytes(),
                 np.array([len(t) for t in texts], np.int64).tobytes(), np.array(train, bool).tobytes(),
-                words.tobytes(), endings.tobytes(), _pack(codes))
+                words.tobytes(), _pack(codes))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out(*held):
             return pa.RecordBatch.from_pylist([dict(zip(names, rows(*held)))], schema)
 
         names = [c.split()[0] for c in _ENCODED.split(", ")]
-        schema = pa.schema([(n, pa.string() if n == "piece" else pa.int32() if n == "turn" else pa.binary())
-                            for n in names])
+        schema = pa.schema([(n, pa.string() if n == "piece" else pa.binary()) for n in names])
         ids, texts, train, n = [], [], [], 0
         for batch in batches:
             for doc_id, text, learn in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(),
@@ -95,164 +100,235 @@ def encode(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "train").mapInArrow(read, _ENCODED)
 
 
-def _trained(row: dict) -> np.ndarray:
-    """Which tokens of an encoded row belong to training texts."""
-    return np.repeat(np.frombuffer(row["train"], bool), np.frombuffer(row["lengths"], np.int64))
+def _tokens(row: dict, kept: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of an encoded row's tokens and the places where their texts start, for all or the ``kept`` texts."""
+    lengths = np.frombuffer(row["lengths"], np.int64)
+    codes = _unpack(row["codes"])
+    if kept is not None:
+        codes, lengths = codes[np.repeat(kept, lengths)], lengths[kept]
+    return codes, np.repeat(np.cumsum(lengths) - lengths, lengths)
+
 
+def _parts(total: np.ndarray) -> pa.RecordBatch:
+    pieces = [total[at:at + PART].tobytes() for at in range(0, len(total), PART)]
+    return pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array(pieces, pa.binary())],
+                                      ["part", "sums"])
 
-def _add_up(df: DataFrame, size: int, dtype=np.float64) -> np.ndarray:
-    """Sum of the arrays in column ``sums``, added in a few tasks before the rest meets on the driver."""
+
+def _add_up(df: DataFrame, size: int) -> np.ndarray:
+    """Sum of arrays of whole numbers that tasks sent in parts; each part is added by one task."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, dtype)
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part in batch["sums"]:
-                total += np.frombuffer(part.as_buffer(), dtype)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
-
-    total = np.zeros(size, dtype)
-    for row in stored(df, "sums").coalesce(8).mapInArrow(add, "sums binary").toLocalIterator():
-        total += np.frombuffer(row["sums"], dtype)
+            for part, sums in zip(batch["part"].to_pylist(), batch["sums"]):
+                own = np.frombuffer(sums.as_buffer(), np.int64)
+                totals[part] = totals[part] + own if part in totals else own.copy()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())],
+            ["part", "sums"])
+
+    total = np.zeros(size, np.int64)
+    for row in df.repartition("part").mapInArrow(add, "part int, sums binary").collect():
+        sums = np.frombuffer(row["sums"], np.int64)
+        total[row["part"] * PART:][:len(sums)] = sums
     return total
 
 
-def count_words(encoded: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """Training counts of every row's words, and tokens and distinct words per ending.
+@dataclass(frozen=True)
+class WordTree:
+    """Where words sit: the class of each bucket of words, and the number of branches on the way to a leaf."""
 
-    The counts come back per piece and shard, in the order in which the piece sent its words.
-    """
-    shards = shuffle_partitions(encoded.sparkSession)
+    classes: np.ndarray
+    levels: int
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words = np.frombuffer(row["words"], np.uint64)
-                endings = np.frombuffer(row["endings"], np.uint16)
-                counts = np.bincount(_unpack(row["codes"])[_trained(row)], minlength=len(words)).astype(np.uint32)
-                shard = (words >> np.uint64(16)) % np.uint64(shards)
-                picks = [np.flatnonzero(shard == s) for s in range(shards)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(shards), pa.int32()), pa.array([row["piece"]] * shards)]
-                    + [pa.array([x[p].tobytes() for p in picks], pa.binary()) for x in (words, endings, counts)],
-                    ["shard", "piece", "words", "endings", "counts"])
+    @property
+    def leaves(self) -> int:
+        return BRANCHES ** self.levels
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "shard", 1):
-            words, endings, counts = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in
-                                      (("words", np.uint64), ("endings", np.uint16), ("counts", np.uint32)))
-            _, first, inverse = np.unique(words, return_index=True, return_inverse=True)
-            total = np.bincount(inverse, counts, len(first)).astype(np.int64)
-            sizes = np.array([len(w) // 8 for w in table["words"].to_pylist()])
-            parts = np.split(total[inverse].astype(np.uint32), np.cumsum(sizes)[:-1])
-            seen = total > 0
-            sums = np.r_[np.bincount(endings[first], total, ENDINGS), np.bincount(endings[first], seen, ENDINGS)]
-            n = table.num_rows
-            yield pa.RecordBatch.from_arrays(
-                [table["piece"].combine_chunks(), table["shard"].combine_chunks(),
-                 pa.array([_pack(p) for p in parts], pa.binary()),
-                 pa.array([sums.tobytes()] + [None] * (n - 1), pa.binary())], ["piece", "shard", "counts", "sums"])
+    def _digits(self, words: np.ndarray) -> np.ndarray:
+        return (words & np.uint64(self.leaves // BRANCHES - 1)).astype(np.int64)
 
-    answers = stored(encoded.select("piece", "lengths", "train", "words", "endings", "codes")
-                     .mapInArrow(send, "shard int, piece string, words binary, endings binary, counts binary")
-                     .repartition(shards, "shard").sortWithinPartitions("shard")
-                     .mapInArrow(answer, "piece string, shard int, counts binary, sums binary"), "word-counts")
-    sums = _add_up(answers.filter("sums is not null").select("sums"), 2 * ENDINGS)
-    return answers.select("piece", "shard", "counts"), sums[:ENDINGS], sums[ENDINGS:]
+    def leaf(self, words: np.ndarray) -> np.ndarray:
+        return self.classes[_bucket(words)] * (self.leaves // BRANCHES) + self._digits(words)
+
+    def shard(self, words: np.ndarray, shards: int) -> np.ndarray:
+        """The words of one leaf are counted in one shard."""
+        return self._digits(words) % shards
+
+    def path(self, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Nodes on the way to each leaf and the branch taken at each, one level after the other."""
+        above = [BRANCHES ** (self.levels - k) for k in range(self.levels)]
+        return (np.concatenate([leaf // a + (BRANCHES ** k - 1) // (BRANCHES - 1) for k, a in enumerate(above)]),
+                np.concatenate([leaf // (a // BRANCHES) % BRANCHES for a in above]))
+
+    def shares(self, mass: np.ndarray) -> np.ndarray:
+        """Log share of each branch in its node, for all nodes in the order of ``path``."""
+        levels = [mass.reshape(BRANCHES ** (k + 1), -1).sum(axis=1).reshape(-1, BRANCHES) for k in range(self.levels)]
+        return np.log(np.concatenate([m / m.sum(axis=1, keepdims=True) for m in levels])).astype(np.float32)
+
+
+def _bucket(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(54)).astype(np.int64)
 
 
-def learn_classes(encoded: DataFrame) -> np.ndarray:
-    """Class of each ending: endings with the same neighbours in training texts belong together."""
+def grow_tree(encoded: DataFrame) -> tuple[WordTree, int]:
+    """The tree for a corpus and its number of training tokens; words with the same neighbours share a class."""
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(ENDINGS * ENDINGS)
+        total = np.zeros(BUCKETS * BUCKETS, np.int64)
         for batch in batches:
             for row in batch.to_pylist():
-                ending = np.frombuffer(row["endings"], np.uint16)[_unpack(row["codes"])].astype(np.int64)
-                ending = ending[_trained(row)]
-                total += np.bincount(ending[:-1] * ENDINGS + ending[1:], minlength=len(total))
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
-
-    near = _add_up(encoded.select("lengths", "train", "endings", "codes").mapInArrow(pairs, "sums binary"),
-                   ENDINGS * ENDINGS).reshape(ENDINGS, ENDINGS)
-    near = near + near.T
+                codes, _ = _tokens(row, np.frombuffer(row["train"], bool))
+                bucket = _bucket(np.frombuffer(row["words"], np.uint64))[codes]
+                # The last token of a row is followed by its first, so every token is counted once.
+                total += np.bincount(bucket * BUCKETS + np.roll(bucket, -1), minlength=len(total))
+        yield _parts(total)
+
+    near = _add_up(encoded.select("lengths", "train", "words", "codes").mapInArrow(pairs, "part int, sums binary"),
+                   BUCKETS * BUCKETS).reshape(BUCKETS, BUCKETS)
+    tokens = int(near.sum())
+    near = (near + near.T).astype(float)
     profile = np.sqrt(near / np.maximum(near.sum(axis=1, keepdims=True), 1))
-    # k-means on the profiles, started at endings far from each other.
-    centre = profile[[int(near.sum(axis=1).argmax())]]
 
     def apart(points: np.ndarray) -> np.ndarray:
-        return ((profile ** 2).sum(axis=1)[:, None] + (points ** 2).sum(axis=1) - 2 * profile @ points.T)
+        return (profile ** 2).sum(axis=1)[:, None] + (points ** 2).sum(axis=1) - 2 * profile @ points.T
 
-    while len(centre) < CLASSES - 1:
+    # k-means on the profiles, started at frequent buckets far from each other.
+    centre = profile[[int(near.sum(axis=1).argmax())]]
+    while len(centre) < BRANCHES:
         far = apart(centre).min(axis=1) * np.log1p(near.sum(axis=1))
         centre = np.vstack([centre, profile[int(far.argmax())]])
     for _ in range(20):
         group = apart(centre).argmin(axis=1)
         centre = np.array([profile[group == k].mean(axis=0) if (group == k).any() else centre[k]
-                           for k in range(len(centre))])
-    group[ENDINGS - 1] = CLASSES - 1
-    return group
+                           for k in range(BRANCHES)])
+    # Distinct words grow roughly with the root of the tokens, and the leaves with them.
+    return WordTree(group, max(2, round(np.log(10 * np.sqrt(tokens + 1)) / np.log(BRANCHES)))), tokens
 
 
-def _features(ending: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Four weight rows per token: the previous ending, two skips, and a hashed pair.
+def count_words(encoded: DataFrame, tree: WordTree) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Training counts of every row's words, and tokens and distinct words per leaf.
 
-    ``start`` has the place where the token's text starts; what lies before it is one unknown ending.
+    The counts come back per piece and shard, in the order in which the piece sent its words.
     """
-    at = np.arange(len(ending))
-    back = [np.where(at - k >= start, ending[np.maximum(at - k, 0)], ENDINGS - 1) for k in (1, 2, 3)]
-    pair = (back[0] * 0x9E3779B1 + back[1] * 0x85EBCA6B >> 8) % PAIRS
-    return np.stack([back[0], back[1] + ENDINGS, back[2] + 2 * ENDINGS, pair + 3 * ENDINGS])
-
-
-def _log_softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    score = weights[features[0]]
-    for f in features[1:]:
-        score += weights[f]
-    score -= score.max(axis=1, keepdims=True)
-    return score - np.log(np.exp(score).sum(axis=1, keepdims=True))
-
+    shards = shuffle_partitions(encoded.sparkSession)
 
-def _row_tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes, endings and text starts of an encoded row's tokens."""
-    lengths = np.frombuffer(row["lengths"], np.int64)
-    codes = _unpack(row["codes"])
-    return (codes, np.frombuffer(row["endings"], np.uint16)[codes].astype(np.int64),
-            np.repeat(np.cumsum(lengths) - lengths, lengths))
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                words = np.frombuffer(row["words"], np.uint64)
+                codes, _ = _tokens(row, np.frombuffer(row["train"], bool))
+                counts = np.bincount(codes, minlength=len(words)).astype(np.uint32)
+                shard = tree.shard(words, shards)
+                order = np.argsort(shard, kind="stable")
+                ends = np.searchsorted(shard[order], np.arange(1, shards))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(shards), pa.int32()), pa.array([row["piece"]] * shards)]
+                    + [pa.array([p.tobytes() for p in np.split(x[order], ends)], pa.binary()) for x in (words, counts)],
+                    ["shard", "piece", "words", "counts"])
 
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "shard", 1):
+            words, counts = (np.frombuffer(b"".join(table[c].to_pylist()), t)
+                             for c, t in (("words", np.uint64), ("counts", np.uint32)))
+            distinct, inverse = np.unique(words, return_inverse=True)
+            total = np.bincount(inverse, counts, len(distinct)).astype(np.int64)
+            sizes = np.array([len(w) // 8 for w in table["words"].to_pylist()])
+            parts = np.split(total[inverse].astype(np.uint32), np.cumsum(sizes)[:-1])
+            leaf, at = np.unique(tree.leaf(distinct[total > 0]), return_inverse=True)
+            sums = np.stack([leaf, np.bincount(at, total[total > 0], len(leaf)).astype(np.int64),
+                             np.bincount(at, minlength=len(leaf))])
+            yield pa.RecordBatch.from_arrays(
+                [table["piece"].combine_chunks(), table["shard"].combine_chunks(),
+                 pa.array([_pack(p) for p in parts], pa.binary()),
+                 pa.array([sums.tobytes()] + [None] * (table.num_rows - 1), pa.binary())],
+                ["piece", "shard", "counts", "leaves"])
 
-def train(encoded: DataFrame, group: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Weights of the class softmax, one row per feature."""
-    weights = np.zeros((3 * ENDINGS + PAIRS, CLASSES), np.float32)
-    weights[:ENDINGS] = np.log(prior + 1e-9)
+    answers = stored(encoded.select("piece", "lengths", "train", "words", "codes")
+                     .mapInArrow(send, "shard int, piece string, words binary, counts binary")
+                     .repartition(shards, "shard").sortWithinPartitions("shard")
+                     .mapInArrow(answer, "piece string, shard int, counts binary, leaves binary"), "word-counts")
+    tokens, distinct = np.zeros((2, tree.leaves), np.int64)
+    for row in answers.filter("leaves is not null").select("leaves").collect():
+        leaf, n, words = np.frombuffer(row["leaves"], np.int64).reshape(3, -1)
+        tokens[leaf] += n
+        distinct[leaf] += words
+    return answers.select("piece", "shard", "counts"), tokens, distinct
+
+
+def _features(words: np.ndarray, start: np.ndarray, at: np.ndarray, node: np.ndarray, weights: int) -> np.ndarray:
+    """Weight rows for tokens ``at`` at their nodes: the last word, the last two, and the last but one alone."""
+    last, skipped = (np.where(at - k >= start[at], words[np.maximum(at - k, 0)], np.uint64(k)) for k in (1, 2))
+    context = np.stack([last * MIX[0], last * MIX[1] + skipped * MIX[2], skipped * MIX[1]])
+    hashed = np.tile(context, len(node) // len(at)) + node.astype(np.uint64) * MIX[3]
+    hashed ^= hashed >> np.uint64(32)
+    return (hashed * MIX[0] >> np.uint64(65 - weights.bit_length())).astype(np.int64)
+
+
+def _take(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The given rows; copying each as one value is several times faster than number by number."""
+    return table.view(f"V{table.itemsize * BRANCHES}").ravel()[rows].view(table.dtype).reshape(-1, BRANCHES)
+
+
+def _shares(weights: np.ndarray, prior: np.ndarray, node: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Softmax over the branches of each node."""
+    score = _take(prior, node)
+    for r in rows:
+        score += _take(weights, r)
+    np.exp(score, out=score)
+    score /= (score @ np.ones(BRANCHES, np.float32))[:, None]
+    return score
+
+
+def _learn(words: np.ndarray, start: np.ndarray, leaf: np.ndarray, tree: WordTree, prior: np.ndarray,
+           weights: np.ndarray, step: float) -> tuple[np.ndarray, np.ndarray]:
+    """Weights after one pass over the tokens, and how often each was used.  Steps shrink as slopes add up."""
+    own, used, slopes = weights.copy(), np.zeros(len(weights), np.int64), np.ones(len(weights), np.float32)
+    for begin in range(0, len(words), MINIBATCH):
+        at = np.arange(begin, min(begin + MINIBATCH, len(words)))
+        node, branch = tree.path(leaf[at])
+        rows = _features(words, start, at, node, len(own))
+        slope = _shares(own, prior, node, rows)
+        slope[np.arange(len(node)), branch] -= 1
+        # Sorting the rows with their places in the lower bits is faster than an argsort.
+        keys = np.sort((rows << 32 | np.arange(len(node))).ravel())
+        row = keys >> 32
+        new = np.r_[True, row[1:] != row[:-1]]
+        group, place, row = np.cumsum(new) - 1, keys & 0xFFFFFFFF, row[new]
+        total = np.empty((len(row), BRANCHES), np.float32)
+        for k, column in enumerate(np.ascontiguousarray(slope.T)):
+            total[:, k] = np.bincount(group, column[place])
+        slopes[row] += np.einsum("ij,ij->i", total, total)
+        own[row] = _take(own, row) - total * (step / np.sqrt(slopes[row]))[:, None]
+        used[row] += np.bincount(group)
+    return own, used
+
+
+def train(encoded: DataFrame, tree: WordTree, prior: np.ndarray, tokens: int) -> np.ndarray:
+    """Weights of all features; their number grows with the cube root of the tokens."""
+    size = 1 << max(12, round(np.log2(512 * np.cbrt(tokens + 1))))
+    weights = np.zeros((size, BRANCHES), np.float32)
+    for turn in range(ROUNDS):
+        common = encoded.sparkSession.sparkContext.broadcast((tree, prior, weights))
 
-    def learn(start_weights: np.ndarray):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, tokens = start_weights.copy(), 0
+        def run(batches: Iterator[pa.RecordBatch], turn: int = turn, common=common) -> Iterator[pa.RecordBatch]:
+            tree, prior, weights = common.value
+            sums, uses = np.zeros(weights.shape, np.int64), np.zeros(len(weights), np.int64)
             for batch in batches:
                 for row in batch.to_pylist():
-                    _, ending, start = _row_tokens(row)
-                    kept = _trained(row)
-                    features, target = _features(ending, start)[:, kept], group[ending[kept]]
-                    for at in range(0, len(target), MINIBATCH):
-                        part, goal = features[:, at:at + MINIBATCH], target[at:at + MINIBATCH]
-                        slope = np.exp(_log_softmax(own, part))
-                        slope[np.arange(len(goal)), goal] -= 1
-                        for f in part:
-                            order = np.argsort(f)
-                            f = f[order]
-                            first = np.flatnonzero(np.r_[True, f[1:] != f[:-1]])
-                            count = np.diff(first, append=len(f))
-                            # Steps shrink with the root of a feature's count, so frequent features don't overshoot.
-                            own[f[first]] -= (STEP / 4 / np.sqrt(count))[:, None].astype(np.float32) * \
-                                np.add.reduceat(slope[order], first) / np.sqrt(count)[:, None].astype(np.float32)
-                    tokens += len(target)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([np.r_[own.ravel().astype(np.float64) * tokens, tokens].tobytes()], pa.binary())], ["sums"])
-        return run
-
-    for turn in range(ROUNDS):
-        sums = _add_up(encoded.filter(F.col("turn") == turn).select("lengths", "train", "endings", "codes")
-                       .mapInArrow(learn(weights), "sums binary"), weights.size + 1)
-        if sums[-1]:
-            weights = (sums[:-1] / sums[-1]).astype(np.float32).reshape(weights.shape)
+                    learn = np.frombuffer(row["train"], bool)
+                    codes, start = _tokens(row, learn & (np.cumsum(learn) % ROUNDS == turn))
+                    words = np.frombuffer(row["words"], np.uint64)
+                    own, used = _learn(words[codes], start, tree.leaf(words)[codes], tree, prior, weights,
+                                       STEP / (turn + 1))
+                    at = np.flatnonzero(used)
+                    sums[at] += np.rint((own[at] - weights[at]) * (used[at, None] * float(SCALE))).astype(np.int64)
+                    uses += used
+            yield _parts(np.r_[sums.ravel(), uses])
+
+        total = _add_up(encoded.select("lengths", "train", "words", "codes").mapInArrow(run, "part int, sums binary"),
+                        size * (BRANCHES + 1))
+        uses = np.maximum(total[size * BRANCHES:], 1)
+        weights = weights + (total[:size * BRANCHES].reshape(size, BRANCHES) / (uses[:, None] * SCALE)).astype(np.float32)
     return weights
 
 
@@ -265,34 +341,35 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (add-one smoothed
     token frequencies alone) and score.  Every text closes with an end token, so null, empty and
-    blank texts have one token.  An empty corpus gives no rows; without training rows
-    all tokens are equally unknown.
+    blank texts have one token.  Very long texts are scored whole.  Repeated rows, and rows without
+    doc_id, are texts of their own.  Other columns are ignored, whatever their names.  An empty
+    corpus gives no rows; without training rows all tokens are equally unknown.
     """
     encoded = stored(encode(docs), "encoded-texts")
-    answers, tokens, distinct = count_words(encoded)
-    group = learn_classes(encoded)
-    class_tokens = np.bincount(group, tokens, CLASSES)
-    class_words = np.bincount(group, distinct, CLASSES)
-    total, vocabulary = int(tokens.sum()), int(distinct.sum())
-    weights = train(encoded, group, (class_tokens + 1) / (total + CLASSES))
+    tree, total = grow_tree(encoded)
+    answers, tokens, distinct = count_words(encoded, tree)
+    vocabulary = int(distinct.sum())
+    mass = tokens + distinct + 1
+    prior = tree.shares(mass)
     shards = shuffle_partitions(docs.sparkSession)
+    common = docs.sparkSession.sparkContext.broadcast((tree, prior, mass, train(encoded, tree, prior, total)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, prior, mass, weights = common.value
         for batch in batches:
             for row in batch.to_pylist():
-                codes, ending, start = _row_tokens(row)
-                words = np.frombuffer(row["words"], np.uint64)
-                shard = (words >> np.uint64(16)) % np.uint64(shards)
-                counts = np.empty(len(words))
-                counts[np.argsort(shard, kind="stable")] = np.concatenate(
+                codes, start = _tokens(row)
+                distinct = np.frombuffer(row["words"], np.uint64)
+                counts = np.empty(len(distinct))
+                counts[np.argsort(tree.shard(distinct, shards), kind="stable")] = np.concatenate(
                     [_unpack(a["counts"]) for a in sorted(row["answers"], key=lambda a: a["shard"])])
-                count, target = counts[codes], group[ending]
-                features = _features(ending, start)
-                by_class = np.concatenate([
-                    _log_softmax(weights, features[:, at:at + MINIBATCH])[
-                        np.arange(len(target[at:at + MINIBATCH])), target[at:at + MINIBATCH]]
-                    for at in range(0, len(target), MINIBATCH)]).astype(np.float64)
-                within = np.log((count + 1) / (class_tokens + class_words + 1)[target])
+                count, words, leaf = counts[codes], distinct[codes], tree.leaf(distinct)[codes]
+                found = np.log((count + 1) / mass[leaf])
+                for begin in range(0, len(codes), MINIBATCH):
+                    at = np.arange(begin, min(begin + MINIBATCH, len(codes)))
+                    node, branch = tree.path(leaf[at])
+                    share = _shares(weights, prior, node, _features(words, start, at, node, len(weights)))
+                    found[at] += np.log(share[np.arange(len(node)), branch]).reshape(-1, len(at)).sum(axis=0)
                 lengths = np.frombuffer(row["lengths"], np.int64)
                 first = np.cumsum(lengths) - lengths
                 base = np.log10((count + 1) / (total + vocabulary + 1))
@@ -301,7 +378,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                     [pa.array(ids, mask=ids == NO_ID), pa.array(~np.frombuffer(row["train"], bool)), pa.array(lengths),
                      pa.array(np.add.reduceat((count > 0).astype(np.int64), first)),
                      pa.array(np.full(len(ids), total)), pa.array(np.add.reduceat(base, first)),
-                     pa.array(np.add.reduceat(by_class + within, first) / np.log(10))],
+                     pa.array(np.add.reduceat(found, first) / np.log(10))],
                     [c.split()[0] for c in _SCORES.split(", ")])
 
     per_piece = answers.groupBy("piece").agg(F.collect_list(F.struct("shard", "counts")).alias("answers"))
