@@ -51,7 +51,11 @@ def test_licences_are_known_by_headers_texts_and_tags(spark):
            " * (at your option) any later version.\n */\nint main() {}")
     expected = {"tag.c": ("// SPDX-License-Identifier: MIT\ncode", "MIT"),
                 "both.c": ("/* SPDX-License-Identifier: GPL-2.0-only OR MIT */", "GPL-2.0-only OR MIT"),
-                "gpl.c": (gpl, "GPL-2.0"), "gpl3.c": (gpl.replace("version 2", "version 3"), "GPL-3.0"),
+                "gpl.c": (gpl, "GPL-2.0-or-later"),
+                "gpl3.c": (gpl.replace("version 2", "version 3"), "GPL-3.0-or-later"),
+                "only.c": ("// Tool is free software; you can redistribute it and/or modify\n// it under the terms of the "
+                           "GNU General Public License version 2 as\n// published by the Free Software Foundation.\nint x;",
+                           "GPL-2.0-only"),
                 "wrapped.c": ("# Released under the\n# MIT License. More words about something else", "MIT"),
                 "any.c": ("Released under the GNU General Public License.", "GPL-1.0-or-later"),
                 "none.c": ("permission to enter is distributed", None), "sub/x.c": ("code", "GPL-1.0"),

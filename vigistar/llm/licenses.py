@@ -96,10 +96,11 @@ HEADERS = [
                 "may not use this file except in compliance with the License."),
     ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or "
                 "copy at http://www.boost.org/LICENSE_1_0.txt)"),
-    ("LGPL-2.0", _GNU_HEADER.format("GNU Library General Public License", "2")),
-    ("LGPL-2.0", _GNU_HEADER.format("GNU Lesser General Public License", "2")),
-    *[(f"{short}-{version if '.' in version else version + '.0'}", form.format(name, version))
-      for short, (name, versions) in _GNU_HEADERS.items() for version in versions for form in (_GNU_HEADER, _GNU_ONLY)],
+    ("LGPL-2.0-or-later", _GNU_HEADER.format("GNU Library General Public License", "2")),
+    ("LGPL-2.0-or-later", _GNU_HEADER.format("GNU Lesser General Public License", "2")),
+    *[(f"{short}-{version if '.' in version else version + '.0'}-{extent}", form.format(name, version))
+      for short, (name, versions) in _GNU_HEADERS.items() for version in versions
+      for extent, form in (("or-later", _GNU_HEADER), ("only", _GNU_ONLY))],
 ]
 #: Words that say nothing about which licence is meant.
 ORDINARY = frozenset("a an and by distributed file in is of or terms the this to under work".split())
