@@ -173,3 +173,21 @@ def test_hot_member_is_collapsed_before_the_shuffle(spark):
     assert len(agg_lines) >= 2
     assert plan.index("Exchange") > plan.index(agg_lines[0]) and plan.rindex("HashAggregate") > plan.index("Exchange")
     assert members.count() == 601
+
+
+def test_members_of_a_large_dimension_are_looked_up_without_their_texts(spark):
+    from vigistar.operators.members import lookup_keys
+
+    spec = model.OUTCOME
+    members = [(i, f"c{i}", "x" * i, "k", "s", f"n{i}") for i in range(50)]
+    dimension = spark.createDataFrame([*members, (-1, *[model.UNKNOWN] * 4, "N/A")], spec.schema())
+    rows = spark.createDataFrame([(r, f"c{r}", "x" * r, "k", "s") for r in range(60)] + [(60, "c1", None, "k", "s")],
+                                 ["row", *spec.feed_columns])
+    found = lookup_keys(rows, dimension, spec, 500_000, known_rows=1_000_000)
+    assert {r["row"]: r[spec.fact_key] for r in found.collect()} == {r: r if r < 50 else None for r in range(61)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan
+    # Members that share a hash, here because they are equal, are matched by their texts.
+    doubled = dimension.unionByName(spark.createDataFrame([(99, *members[3][1:])], spec.schema()))
+    again = lookup_keys(rows, doubled, spec, 500_000, known_rows=1_000_000)
+    assert sorted(r[spec.fact_key] for r in again.filter("row = 3").collect()) == [3, 99]

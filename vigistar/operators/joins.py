@@ -29,6 +29,11 @@ def measure(df: DataFrame) -> tuple[int, int]:
     return n, size or 0
 
 
+def fits_broadcast(df: DataFrame, n: int, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``n`` rows of this schema stay within the bounds of a broadcast."""
+    return n <= max_rows and n * estimated_row_bytes(df.schema) <= MAX_BROADCAST_BYTES
+
+
 def join_bounded(left: DataFrame, right: DataFrame, on: Sequence[str] | str, how: str = "inner",
                  max_rows: int = DEFAULT_BROADCAST_ROWS, known_rows: int | None = None,
                  max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -33,6 +33,14 @@ def build_fact(rows: DataFrame, id_column: str, location: DataFrame, n_location:
     Date keys are computed from the text, not looked up, so a valid date
     outside the calendar keeps its key.
     """
+    # Lookups that shuffle carry numbers instead of the texts they come from.
+    keys = dict.fromkeys(["Municipio", "Bairro", "regional_saude",
+                          *[c for spec in model.PROFILE_DIMENSIONS for c in spec.feed_columns]])
+    rows = rows.select(
+        F.col(id_column).cast("long").alias("id_notificacao"),
+        *[text_date_key(F.col(src)).alias(fk) for _, src, fk in model.DATE_ROLES],
+        age_years(F.col("IdadeNaDataNotificacao")).alias("idade_anos"),
+        *measure_columns(), *keys)
     loc = location.filter(F.col("sk_localidade") != F.lit(model.UNKNOWN_KEY)).select(
         F.col("sk_localidade").alias(model.LOCATION.fact_key),
         F.col("municipio").alias("Municipio"), F.col("bairro").alias("Bairro"),
@@ -42,11 +50,4 @@ def build_fact(rows: DataFrame, id_column: str, location: DataFrame, n_location:
     for spec in model.PROFILE_DIMENSIONS:
         dim, n = profiles[spec]
         df = lookup_keys(df, dim, spec, LOOKUP_BROADCAST_ROWS, known_rows=n)
-    fact = df.select(
-        F.col(id_column).cast("long").alias("id_notificacao"),
-        *[text_date_key(F.col(src)).alias(fk) for _, src, fk in model.DATE_ROLES],
-        *[F.col(d.fact_key).cast("long") for d in (model.LOCATION, *model.PROFILE_DIMENSIONS)],
-        age_years(F.col("IdadeNaDataNotificacao")).alias("idade_anos"),
-        *measure_columns(),
-    )
-    return fact.select(*[F.col(f.name).cast(f.dataType) for f in model.FACT_SCHEMA])
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in model.FACT_SCHEMA])
