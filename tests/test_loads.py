@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vigistar import model
 from vigistar.plans.cleanse import cleanse_feed
 from vigistar.plans.delivery import key_stability_of, load_in_batches_into
-from vigistar.plans.load import load_delivery, load_warehouse
+from vigistar.plans.load import STAGE_TABLE, load_delivery, load_warehouse
 from vigistar.plans.warehouse import load_warehouse_job, star_snapshot
 from vigistar.sources import store
 from vigistar.sources.feed import read_feed, read_feed_csv
@@ -54,6 +54,15 @@ def test_batches_end_where_a_single_load_ends(spark):
     assert batched.read(spark, model.FACT_TABLE).count() == 57
 
 
+def test_batches_are_stored_once(spark):
+    root = tempfile.mkdtemp()
+    feed = spark.createDataFrame(_rows(9), SCHEMA)
+    load_in_batches_into(spark, root, cleanse_feed(feed), _rules(spark), batch_rows=5)
+    snap = store.current(spark, root)
+    assert "/_batches-" in snap.tables[STAGE_TABLE][0]
+    assert sorted(r["row_no"] for r in snap.read(spark, STAGE_TABLE).collect()) == [6, 7, 8, 9]
+
+
 def test_delivery_keeps_keys_and_continues_ids(spark):
     root = tempfile.mkdtemp()
     main = spark.createDataFrame(_rows(30), SCHEMA)
