@@ -4,9 +4,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from vigistar.llm.language_model import score_texts
+from vigistar.llm.language_model import _add_up, _parts, score_texts
 
 
 def test_counts_and_base_scores_equal_plain_counts(docs, texts):
@@ -46,3 +48,12 @@ def test_empty_tables_untrained_models_and_very_long_texts(spark):
     found = score_texts(spark.createDataFrame(rows, schema)).collect()
     assert sorted(r.n_tokens for r in found) == [1, 3, 100_001]
     assert all(r.n_known == r.train_tokens == 0 and math.isfinite(r.score) for r in found)
+
+
+def test_sums_travel_small_and_whole(spark):
+    sums = np.random.default_rng(3).normal(0, 20_000, 100_000).round().astype(np.int64)
+    sums[:4] = 0, -1, np.iinfo(np.int64).max, np.iinfo(np.int64).min
+    sent = _parts(sums).to_pylist()
+    assert sum(len(pa.compress(part["sums"], codec="lz4_raw", asbytes=True)) for part in sent) < 3 * len(sums)
+    frame = spark.createDataFrame([(part["part"], part["sums"]) for part in sent], "part int, sums binary")
+    assert (_add_up(frame, len(sums)) == sums).all()

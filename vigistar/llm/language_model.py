@@ -21,7 +21,7 @@ row travel to be counted.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,6 +61,16 @@ def _unpack(planes: bytes) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
 
 
+def _pack_sums(sums: np.ndarray) -> bytes:
+    """Byte planes of 64-bit numbers with their signs in the lowest bit, so small negative numbers compress as well."""
+    return (sums << 1 ^ sums >> 63).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack_sums(planes: bytes) -> np.ndarray:
+    coded = np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    return (coded >> np.uint64(1)).astype(np.int64) ^ -(coded & np.uint64(1)).astype(np.int64)
+
+
 _ENCODED = "piece string, doc_ids binary, lengths binary, train binary, words binary, codes binary"
 
 
@@ -110,26 +120,35 @@ def _tokens(row: dict, kept: np.ndarray | None = None) -> tuple[np.ndarray, np.n
 
 
 def _parts(total: np.ndarray) -> pa.RecordBatch:
-    pieces = [total[at:at + PART].tobytes() for at in range(0, len(total), PART)]
+    pieces = [_pack_sums(total[at:at + PART]) for at in range(0, len(total), PART)]
     return pa.RecordBatch.from_arrays([pa.array(range(len(pieces)), pa.int32()), pa.array(pieces, pa.binary())],
                                       ["part", "sums"])
 
 
+def _sent_parts(encoded: DataFrame, run: Callable) -> DataFrame:
+    """Parts of one array from each task over the encoded texts.
+
+    Every task sends a whole array, so there are only as many tasks as keep all cores busy.
+    """
+    tasks = 2 * encoded.sparkSession.sparkContext.defaultParallelism
+    return encoded.select("lengths", "train", "words", "codes").coalesce(tasks).mapInArrow(run, "part int, sums binary")
+
+
 def _add_up(df: DataFrame, size: int) -> np.ndarray:
     """Sum of arrays of whole numbers that tasks sent in parts; each part is added by one task."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, sums in zip(batch["part"].to_pylist(), batch["sums"]):
-                own = np.frombuffer(sums.as_buffer(), np.int64)
-                totals[part] = totals[part] + own if part in totals else own.copy()
+                own = _unpack_sums(sums.as_buffer())
+                totals[part] = totals[part] + own if part in totals else own
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())],
+            [pa.array(list(totals), pa.int32()), pa.array([_pack_sums(t) for t in totals.values()], pa.binary())],
             ["part", "sums"])
 
     total = np.zeros(size, np.int64)
     for row in df.repartition("part").mapInArrow(add, "part int, sums binary").collect():
-        sums = np.frombuffer(row["sums"], np.int64)
+        sums = _unpack_sums(row["sums"])
         total[row["part"] * PART:][:len(sums)] = sums
     return total
 
@@ -183,8 +202,7 @@ def grow_tree(encoded: DataFrame) -> tuple[WordTree, int]:
                 total += np.bincount(bucket * BUCKETS + np.roll(bucket, -1), minlength=len(total))
         yield _parts(total)
 
-    near = _add_up(encoded.select("lengths", "train", "words", "codes").mapInArrow(pairs, "part int, sums binary"),
-                   BUCKETS * BUCKETS).reshape(BUCKETS, BUCKETS)
+    near = _add_up(_sent_parts(encoded, pairs), BUCKETS * BUCKETS).reshape(BUCKETS, BUCKETS)
     tokens = int(near.sum())
     near = (near + near.T).astype(float)
     profile = np.sqrt(near / np.maximum(near.sum(axis=1, keepdims=True), 1))
@@ -325,8 +343,7 @@ def train(encoded: DataFrame, tree: WordTree, prior: np.ndarray, tokens: int) ->
                     uses += used
             yield _parts(np.r_[sums.ravel(), uses])
 
-        total = _add_up(encoded.select("lengths", "train", "words", "codes").mapInArrow(run, "part int, sums binary"),
-                        size * (BRANCHES + 1))
+        total = _add_up(_sent_parts(encoded, run), size * (BRANCHES + 1))
         uses = np.maximum(total[size * BRANCHES:], 1)
         weights = weights + (total[:size * BRANCHES].reshape(size, BRANCHES) / (uses[:, None] * SCALE)).astype(np.float32)
     return weights
