@@ -126,12 +126,8 @@ def _parts(total: np.ndarray) -> pa.RecordBatch:
 
 
 def _sent_parts(encoded: DataFrame, run: Callable) -> DataFrame:
-    """Parts of one array from each task over the encoded texts.
-
-    Every task sends a whole array, so there are only as many tasks as keep all cores busy.
-    """
-    tasks = 2 * encoded.sparkSession.sparkContext.defaultParallelism
-    return encoded.select("lengths", "train", "words", "codes").coalesce(tasks).mapInArrow(run, "part int, sums binary")
+    """Parts of one array from each task over the encoded texts."""
+    return encoded.select("lengths", "train", "words", "codes").mapInArrow(run, "part int, sums binary")
 
 
 def _add_up(df: DataFrame, size: int) -> np.ndarray:
